@@ -77,6 +77,7 @@ class StoredTable:
     schema: T.StructType
     keys: list[str] | None = None
     partition_cols: list[str] | None = None
+    last_touched: list[tuple] | None = None
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -105,11 +106,14 @@ class StoredTable:
             # staged flat: one folder, listed on the driver, read by every later step
             _write(batch.observe(obs, F.count(F.lit(1)).alias("rows")), stage_batch, None)
             rows = int(obs.get["rows"])
+            self.last_touched = []
             if rows == 0:
                 return 0
             staged = spark.read.schema(batch.schema).parquet(stage_batch)
             if mode != APPEND:
                 check_keys(staged, self.keys, allow_repeats=allow_repeats or order is not None)
+            if self.partition_cols:
+                self.last_touched = [tuple(r) for r in staged.select(*self.partition_cols).distinct().collect()]
             if not self.exists():
                 if whole and order is None and not self.partition_cols:
                     _rename(spark, stage_batch, self.path)
@@ -146,6 +150,7 @@ class StoredTable:
         moved = target.join(staged.select(*self.keys).distinct(), self.keys, "left_semi").select(*cols)
         # partition values are bounded by the table layout (dates), never by row count
         touched = [tuple(r) for r in staged.select(*cols).union(moved).distinct().collect()]
+        self.last_touched = touched
         self.replace_partitions_from(
             apply_mode(mode, target.where(_partition_in(cols, touched)), staged, self.keys, order), touched)
 

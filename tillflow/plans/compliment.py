@@ -25,13 +25,13 @@ SCHEMA = _struct([(PREFIX + "no", T.StringType()), (PREFIX + "transaction_id", T
 
 
 def compliment_fact(header: DataFrame, promos: DataFrame, start=None, end=None, closed: bool = True,
-                    category: int = COMPLIMENT_PROMO, purposes=("5",)) -> DataFrame:
+                    category: int = COMPLIMENT_PROMO, purposes=("5",), restrict: bool | None = None) -> DataFrame:
     h = header.where((F.col("status") == VALID_STATUS) & F.col("transaction_purpose").isin(*purposes)
                      & F.col("transaction_otoritas").isNotNull() & F.col("transaction_id_kasir_bayar").isNotNull())
     if start is not None:
         h = h.where(in_window(F.col("transaction_tgl"), start, end, closed))
     p = promos.where(F.col("m_category_promo_id_category_promo") == category)
-    if start is not None:
+    if (start is not None) if restrict is None else restrict:
         p = p.join(h.select(F.col("id_transaction").alias("transactions_id_transaction")),
                    "transactions_id_transaction", "left_semi")
     best = (p.groupBy(F.col("transactions_id_transaction").alias("id_transaction"))

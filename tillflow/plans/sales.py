@@ -129,10 +129,17 @@ def payment_totals(payments: DataFrame, ids: DataFrame | None = None, cash_metho
 
 def sales_fact(header: DataFrame, lines: DataFrame, addons: DataFrame, commissions: DataFrame,
                payments: DataFrame, start=None, end=None, closed: bool = True,
-               merchant: int | None = None, clean_pattern: str | None = CONTROL_RUNS) -> DataFrame:
-    """One sales fact row per valid transaction (see the module docstring for the plan)."""
+               merchant: int | None = None, clean_pattern: str | None = CONTROL_RUNS,
+               restrict: bool | None = None) -> DataFrame:
+    """One sales fact row per valid transaction (see the module docstring for the plan).
+
+    ``restrict`` forces (True) or prevents (False) the semi join of the child
+    tables to the selected headers; by default it is used when a window or a
+    merchant narrows the headers.
+    """
     h = select_headers(header, start, end, closed, merchant)
-    ids = h.select("id_transaction") if (start is not None or merchant is not None) else None
+    narrow = (start is not None or merchant is not None) if restrict is None else restrict
+    ids = h.select("id_transaction") if narrow else None
     j = (h.join(line_totals(lines, ids), "id_transaction", "left")
          .join(addon_cost(lines, addons, ids), "id_transaction", "left")
          .join(commission_totals(commissions, ids), "id_transaction", "left")

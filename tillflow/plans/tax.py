@@ -64,9 +64,11 @@ def line_tax(lines: DataFrame, extensions: DataFrame, ids: DataFrame | None = No
 
 
 def tax_fact(header: DataFrame, lines: DataFrame, extensions: DataFrame, start=None, end=None,
-             closed: bool = True) -> DataFrame:
+             closed: bool = True, restrict: bool | None = None) -> DataFrame:
+    """One tax fact row per valid, unrefunded, receipted transaction."""
     h = select_headers(header, start, end, closed)
-    ids = h.select("id_transaction") if start is not None else None
+    narrow = (start is not None) if restrict is None else restrict
+    ids = h.select("id_transaction") if narrow else None
     j = h.join(line_tax(lines, extensions, ids), "id_transaction", "left")
     has_ext = F.coalesce(F.col("has_ext"), F.lit(False))
     fact = j.select(
