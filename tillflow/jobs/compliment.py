@@ -35,7 +35,8 @@ def compliment_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, warehous
     table = wh.table("compliment")
     table.load(batch, UPSERT)
     ids = batch.select(C.PREFIX + "transaction_id")
-    return table.read().join(ids, C.PREFIX + "transaction_id", "left_semi")
+    stored = table.read()
+    return stored.join(ids, C.PREFIX + "transaction_id", "left_semi").select(*stored.columns)
 
 
 def cashier_compliments(spark: SparkSession, data_dir: str) -> DataFrame:

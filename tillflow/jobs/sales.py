@@ -60,7 +60,7 @@ def sales_fact_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY,
     start, end = day_window(day)
     ids = build_fact(spark, data_dir, start=start, end=end).select(S.FACT + "id_transaction")
     stored = _rows_of_window(wh.table("sales_fact").read(), day, S.FACT + "date")
-    return stored.join(ids, S.FACT + "id_transaction", "left_semi")
+    return stored.join(ids, S.FACT + "id_transaction", "left_semi").select(*stored.columns)
 
 
 def load_audit(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataFrame:

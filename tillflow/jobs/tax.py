@@ -53,7 +53,7 @@ def tax_fact_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, warehouse:
     ids = build_fact(spark, data_dir, start=start, end=end).select(X.FACT + "id_transaction")
     d0, d1 = dt.date.fromisoformat(start[:10]), dt.date.fromisoformat(end[:10])
     stored = wh.table("tax_fact").read().where(F.col(X.FACT + "date").between(F.lit(d0), F.lit(d1)))
-    return stored.join(ids, X.FACT + "id_transaction", "left_semi")
+    return stored.join(ids, X.FACT + "id_transaction", "left_semi").select(*stored.columns)
 
 
 def tax_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
