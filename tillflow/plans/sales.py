@@ -79,9 +79,35 @@ def select_headers(header: DataFrame, start=None, end=None, closed: bool = True,
     return h
 
 
-def _restrict(child: DataFrame, fk: str, ids: DataFrame | None) -> DataFrame:
+class HeaderIds:
+    """The ids of the selected headers, with their range.
+
+    A run window selects transactions that arrived close together, and ids
+    rise with arrival, so the id range turns into a pushed-down Parquet
+    predicate that skips the row groups of other days before the semi join.
+    """
+
+    def __init__(self, headers: DataFrame, with_range: bool):
+        self.ids = headers.select("id_transaction")
+        self.bounds = None
+        if with_range:
+            lo, hi = self.ids.agg(F.min("id_transaction"), F.max("id_transaction")).first()
+            self.bounds = (lo, hi)
+
+    def restrict(self, child: DataFrame, fk: str) -> DataFrame:
+        if self.bounds is not None:
+            lo, hi = self.bounds
+            if lo is None:
+                return child.limit(0)
+            child = child.where(F.col(fk).between(F.lit(lo), F.lit(hi)))
+        return child.join(self.ids.withColumnRenamed("id_transaction", fk), fk, "left_semi")
+
+
+def _restrict(child: DataFrame, fk: str, ids) -> DataFrame:
     if ids is None:
         return child
+    if isinstance(ids, HeaderIds):
+        return ids.restrict(child, fk)
     return child.join(ids.withColumnRenamed("id_transaction", fk), fk, "left_semi")
 
 
@@ -139,7 +165,7 @@ def sales_fact(header: DataFrame, lines: DataFrame, addons: DataFrame, commissio
     """
     h = select_headers(header, start, end, closed, merchant)
     narrow = (start is not None or merchant is not None) if restrict is None else restrict
-    ids = h.select("id_transaction") if narrow else None
+    ids = HeaderIds(h, with_range=start is not None) if narrow else None
     j = (h.join(line_totals(lines, ids), "id_transaction", "left")
          .join(addon_cost(lines, addons, ids), "id_transaction", "left")
          .join(commission_totals(commissions, ids), "id_transaction", "left")

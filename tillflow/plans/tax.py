@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tillflow.functions.scalars import after_epoch, label_offset, tax_base_code
 from tillflow.operators.filters import in_window, valid_sale
-from tillflow.plans.sales import OUTLET, _struct, conform
+from tillflow.plans.sales import OUTLET, HeaderIds, _restrict, _struct, conform
 from tillflow.schemas import MEASURE
 
 FACT = "raw_mart_tax_report_"
@@ -49,9 +49,7 @@ def select_headers(header: DataFrame, start=None, end=None, closed: bool = True)
 
 def line_tax(lines: DataFrame, extensions: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Per transaction: whether any line has an extension, and pair-weighted tax sums."""
-    if ids is not None:
-        lines = lines.join(ids.withColumnRenamed("id_transaction", "transactions_id_transaction"),
-                           "transactions_id_transaction", "left_semi")
+    lines = _restrict(lines, "transactions_id_transaction", ids)
     ext = (extensions.groupBy(F.col("transaction_detail_id_transaction_detail").alias("id_transaction_detail"))
            .agg(F.count(F.lit(1)).alias("n_ext")))
     pairs = lines.join(ext, "id_transaction_detail", "left")
@@ -68,7 +66,7 @@ def tax_fact(header: DataFrame, lines: DataFrame, extensions: DataFrame, start=N
     """One tax fact row per valid, unrefunded, receipted transaction."""
     h = select_headers(header, start, end, closed)
     narrow = (start is not None) if restrict is None else restrict
-    ids = h.select("id_transaction") if narrow else None
+    ids = HeaderIds(h, with_range=start is not None) if narrow else None
     j = h.join(line_tax(lines, extensions, ids), "id_transaction", "left")
     has_ext = F.coalesce(F.col("has_ext"), F.lit(False))
     fact = j.select(
