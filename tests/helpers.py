@@ -15,7 +15,7 @@ def duck(data_dir: str):
 
 
 def _cols(con, table, cols):
-    types = dict(con.execute(f"SELECT column_name, data_type FROM (DESCRIBE {table})").fetchall())
+    types = dict(con.execute(f"SELECT column_name, column_type FROM (DESCRIBE {table})").fetchall())
     return ", ".join(f'round("{c}", 6) AS "{c}"' if types.get(c) in ("DOUBLE", "FLOAT") else f'"{c}"' for c in cols)
 
 

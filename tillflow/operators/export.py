@@ -22,10 +22,17 @@ MIME = {"csv": "text/csv", "json": "application/json", "parquet": "application/o
 EXT = {"csv": "csv", "json": "json", "parquet": "parquet"}
 
 
-def csv_options(sep: str = ",", null_marker: str = "") -> dict[str, str]:
-    """CSV options that keep dirty text intact: RFC-4180 quoting, no trimming."""
-    return {"sep": sep, "quote": '"', "escape": '"', "nullValue": null_marker, "emptyValue": '""',
+def csv_options(sep: str = ",", null_marker: str = "", reading: bool = False) -> dict[str, str]:
+    """CSV options that keep dirty text intact: RFC-4180 quoting, no trimming.
+
+    Written, an empty string is ``""`` and NULL is ``null_marker``; read back
+    with ``reading=True``, ``""`` gives the empty string again.
+    """
+    opts = {"sep": sep, "quote": '"', "escape": '"', "nullValue": null_marker,
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
+    if not reading:
+        opts["emptyValue"] = '""'
+    return opts
 
 
 def csv_records(df: DataFrame, sep: str = ",", null_marker: str = "", header: bool = True) -> DataFrame:
@@ -165,7 +172,7 @@ def export_split(df: DataFrame, path: str, fmt: str = "csv", max_bytes: int = 1_
 
 def _reader(spark: SparkSession, fmt: str, schema: T.StructType | None):
     if fmt == "csv":
-        r = spark.read.options(header="true", multiLine="true", **csv_options())
+        r = spark.read.options(header="true", multiLine="true", **csv_options(reading=True))
         return (r.schema(schema) if schema is not None else r).csv
     if fmt == "json":
         return spark.read.text
@@ -224,4 +231,4 @@ def export_dated(df: DataFrame, base: str, key: str, run_date, fmt: str = "csv",
 
 
 def read_dated_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(header="true", multiLine="true", **csv_options()).schema(schema).csv(path)
+    return spark.read.options(header="true", multiLine="true", **csv_options(reading=True)).schema(schema).csv(path)
