@@ -23,7 +23,7 @@ def compliment_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     """All complimentary sales, upserted into the compliment table by transaction id."""
     wh = warehouse or Warehouse.fresh(spark, "compliment_fact")
     table = wh.table("compliment")
-    table.load(build_fact(spark, data_dir), UPSERT)
+    table.load(build_fact(spark, data_dir), UPSERT, unique_by_construction=True)
     return table.read()
 
 
@@ -33,7 +33,7 @@ def compliment_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, warehous
     start, end = day_window(day)
     batch = build_fact(spark, data_dir, start=start, end=end)
     table = wh.table("compliment")
-    table.load(batch, UPSERT)
+    table.load(batch, UPSERT, unique_by_construction=True)
     ids = batch.select(C.PREFIX + "transaction_id")
     stored = table.read()
     return stored.join(ids, C.PREFIX + "transaction_id", "left_semi").select(*stored.columns)

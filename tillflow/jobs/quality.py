@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.plans import quality as Q
 from tillflow.sources.tables import Sources
+from tillflow.session import shared_root
 from tillflow.warehouse import Warehouse
 
 
@@ -64,4 +65,6 @@ def replica_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_bill_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root receipt and depth of every split bill; rounds are checkpointed to the shared folder."""
+    shared_root(spark)
     return Q.split_bill_roots(Sources(spark, data_dir).pos_transaction)

@@ -28,7 +28,7 @@ def sales_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     """Build the sales fact over all dates and upsert it into the stored, date-partitioned fact table."""
     wh = warehouse or Warehouse.fresh(spark, "sales_fact")
     table = wh.table("sales_fact")
-    table.load(build_fact(spark, data_dir), UPSERT)
+    table.load(build_fact(spark, data_dir), UPSERT, unique_by_construction=True)
     return table.read()
 
 
@@ -42,7 +42,8 @@ def run_sales_fact(spark: SparkSession, data_dir: str, wh: Warehouse, day) -> in
     start, end = day_window(day)
     batch = build_fact(spark, data_dir, start=start, end=end)
     table = wh.table("sales_fact")
-    return audited(spark, wh.audit(), "sales_fact", day, lambda: table.load(batch, UPSERT))
+    return audited(spark, wh.audit(), "sales_fact", day,
+                   lambda: table.load(batch, UPSERT, unique_by_construction=True))
 
 
 def _rows_of_window(table_df: DataFrame, day, ts_col: str) -> DataFrame:
@@ -147,7 +148,7 @@ def backfill_range(spark: SparkSession, data_dir: str, first="2023-03-01", last=
     d0, d1 = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
     fact = build_fact(spark, data_dir, start=f"{d0} 00:00:00", end=f"{d1 + dt.timedelta(days=1)} 00:00:00",
                       closed=False)
-    wh.table("sales_fact").load(fact, UPSERT)
+    wh.table("sales_fact").load(fact, UPSERT, unique_by_construction=True)
     stored = wh.table("sales_fact").read().where(F.col(S.FACT + "date").between(F.lit(d0), F.lit(d1)))
     days = [(d0 + dt.timedelta(days=i),) for i in range((d1 - d0).days + 1)]
     daily = _store(wh, "sales_daily", S.sales_daily(stored), touched=days)

@@ -33,7 +33,7 @@ def tax_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = N
     """Build the tax fact over all dates and upsert it into the stored, date-partitioned table."""
     wh = warehouse or Warehouse.fresh(spark, "tax_fact")
     table = wh.table("tax_fact")
-    table.load(build_fact(spark, data_dir), UPSERT)
+    table.load(build_fact(spark, data_dir), UPSERT, unique_by_construction=True)
     return table.read()
 
 
@@ -42,7 +42,8 @@ def run_tax_fact(spark: SparkSession, data_dir: str, wh: Warehouse, day) -> int:
     start, end = day_window(day)
     batch = build_fact(spark, data_dir, start=start, end=end)
     table = wh.table("tax_fact")
-    return audited(spark, wh.audit(), "tax_fact", day, lambda: table.load(batch, UPSERT))
+    return audited(spark, wh.audit(), "tax_fact", day,
+                   lambda: table.load(batch, UPSERT, unique_by_construction=True))
 
 
 def tax_fact_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, warehouse: Warehouse | None = None) -> DataFrame:

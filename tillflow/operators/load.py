@@ -30,13 +30,17 @@ def check_keys(batch: DataFrame, keys: list[str], allow_repeats: bool = False) -
     any_null = F.col(keys[0]).isNull()
     for k in keys[1:]:
         any_null = any_null | F.col(k).isNull()
-    bad = batch.where(any_null)
-    if not bad.isEmpty():
-        raise KeyRuleError(f"batch has NULL values in key {keys}")
-    if not allow_repeats:
-        repeated = batch.groupBy(*keys).count().where(F.col("count") > 1)
-        if not repeated.isEmpty():
-            raise KeyRuleError(f"batch repeats values of key {keys}")
+    if allow_repeats:
+        if not batch.where(any_null).isEmpty():
+            raise KeyRuleError(f"batch has NULL values in key {keys}")
+        return
+    # one aggregate (partial counts map-side) answers both questions
+    counted = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    bad = counted.where(any_null | (F.col("__n") > 1)).limit(1).collect()
+    if bad:
+        if any(bad[0][k] is None for k in keys):
+            raise KeyRuleError(f"batch has NULL values in key {keys}")
+        raise KeyRuleError(f"batch repeats values of key {keys}")
 
 
 def one_per_key(batch: DataFrame, keys: list[str], order: list[Column] | None) -> DataFrame:

@@ -93,8 +93,13 @@ class StoredTable:
         return T.StructType([f for f in self.schema.fields if f.name not in parts])
 
     def load(self, batch: DataFrame, mode: str, order: list[Column] | None = None,
-             allow_repeats: bool = False) -> int:
-        """Apply ``batch`` with ``mode`` (append, ignore, upsert, replace); return its row count."""
+             allow_repeats: bool = False, unique_by_construction: bool = False) -> int:
+        """Apply ``batch`` with ``mode`` (append, ignore, upsert, replace); return its row count.
+
+        ``unique_by_construction`` skips the key check for batches that hold
+        one row per key of a source whose key is unique (a fact built one
+        row per header), which saves a shuffle of all keys.
+        """
         spark = self.spark
         types = {f.name: f.dataType for f in self.schema.fields}
         batch = batch.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c)
@@ -110,7 +115,7 @@ class StoredTable:
             if rows == 0:
                 return 0
             staged = spark.read.schema(batch.schema).parquet(stage_batch)
-            if mode != APPEND:
+            if mode != APPEND and not unique_by_construction:
                 check_keys(staged, self.keys, allow_repeats=allow_repeats or order is not None)
             if self.partition_cols:
                 self.last_touched = [tuple(r) for r in staged.select(*self.partition_cols).distinct().collect()]

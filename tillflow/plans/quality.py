@@ -92,8 +92,9 @@ def split_bill_roots(header: DataFrame, checkpoint=None) -> DataFrame:
     """Follow parent receipts from every split bill to the end of its chain.
 
     Each round joins the still-open chains to the receipt index once, so the
-    number of rounds is the longest chain, and each round's state is
-    checkpointed to keep the plan short.  A chain stops at a header without a
+    number of rounds is the longest chain; each round's open chains are
+    checkpointed (reliably, to the shared checkpoint folder) so the plan and
+    the recovery path stay one round long.  A chain stops at a header without a
     parent, at a parent text no header carries, or before a receipt it has
     already visited.
     """
@@ -106,17 +107,19 @@ def split_bill_roots(header: DataFrame, checkpoint=None) -> DataFrame:
         F.array_compact(F.array(F.col("transaction_no_nota"))).alias("seen"), F.lit(0).alias("depth"))
     done_parts = []
     keep = checkpoint or (lambda df: df.checkpoint())
-    while True:
+    index = keep(index)
+    state = keep(open_)
+    while not state.isEmpty():
         stop_here = F.col("nxt").isNull() | (F.col("nxt") == "") | F.array_contains(F.col("seen"), F.col("nxt"))
-        finished = open_.where(stop_here).select("id_transaction", F.col("cur").alias("root_no_nota"), "depth")
-        stepping = open_.where(~stop_here).join(index, F.col("nxt") == F.col("nota"), "left")
-        unmatched = stepping.where(F.col("nota").isNull()).select(
-            "id_transaction", F.col("nxt").alias("root_no_nota"), (F.col("depth") + 1).alias("depth"))
-        open_ = keep(stepping.where(F.col("nota").isNotNull()).select(
+        done_parts.append(state.where(stop_here).select("id_transaction", F.col("cur").alias("root_no_nota"),
+                                                        "depth"))
+        stepping = state.where(~stop_here).join(index, F.col("nxt") == F.col("nota"), "left")
+        done_parts.append(stepping.where(F.col("nota").isNull()).select(
+            "id_transaction", F.col("nxt").alias("root_no_nota"), (F.col("depth") + 1).alias("depth")))
+        state = keep(stepping.where(F.col("nota").isNotNull()).select(
             "id_transaction", F.col("nxt").alias("cur"), F.col("next_parent").alias("nxt"),
             F.array_append(F.col("seen"), F.col("nxt")).alias("seen"), (F.col("depth") + 1).alias("depth")))
-        done_parts.append(keep(finished.unionByName(unmatched)))
-        if open_.isEmpty():
-            break
+    if not done_parts:
+        return state.select("id_transaction", F.col("cur").alias("root_no_nota"), F.col("depth").cast("int"))
     result = reduce(DataFrame.unionByName, done_parts)
     return result.select("id_transaction", "root_no_nota", F.col("depth").cast("int"))

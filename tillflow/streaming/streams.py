@@ -64,7 +64,7 @@ def stream_sales_fact(spark: SparkSession, landing: str, data_dir: str, wh: Ware
     def apply(batch: DataFrame, epoch: int) -> None:
         fact = S.sales_fact(batch, lines, addons, commissions, payments, restrict=True)
         table = wh.table("sales_fact")
-        table.load(fact, UPSERT)
+        table.load(fact, UPSERT, unique_by_construction=True)
         if rollup and table.last_touched:
             rebuild_sales_dates(wh, [t[0] for t in table.last_touched])
 
@@ -89,7 +89,7 @@ def stream_tax_daily(spark: SparkSession, landing: str, data_dir: str, wh: Wareh
     def apply(batch: DataFrame, epoch: int) -> None:
         fact = X.tax_fact(batch, lines, extensions, restrict=True)
         table = wh.table("tax_fact")
-        table.load(fact, UPSERT)
+        table.load(fact, UPSERT, unique_by_construction=True)
         if table.last_touched:
             dates = [t[0] for t in table.last_touched]
             stored = wh.table("tax_fact").read().where(F.col(X.FACT + "date").isin(*dates))
@@ -104,7 +104,8 @@ def stream_compliment(spark: SparkSession, landing: str, data_dir: str, wh: Ware
     promos = Sources(spark, data_dir).transaction_has_promo
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        wh.table("compliment").load(C.compliment_fact(batch, promos, restrict=True), UPSERT)
+        wh.table("compliment").load(C.compliment_fact(batch, promos, restrict=True), UPSERT,
+                                    unique_by_construction=True)
 
     run_until_caught_up(read_landing(spark, landing, POS_TRANSACTION, files_per_batch), apply, checkpoint)
 
