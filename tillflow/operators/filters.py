@@ -82,3 +82,16 @@ def filter_by_keyset(df: DataFrame, keys: DataFrame, on: list[str] | dict[str, s
         single = renamed.limit(2).count() == 1
         return df.join(renamed, cond, "left_semi") if single else df.limit(0)
     raise ValueError(f"unknown connector {connector!r}")
+
+
+def filter_period(df: DataFrame, date_col: str, kind: str, day) -> DataFrame:
+    """Rows of one period: ``day`` (that date), ``month_to_date`` (first of the month to day) or ``year``."""
+    d = F.lit(str(day)).cast("date")
+    c = F.col(date_col)
+    if kind == "day":
+        return df.where(c == d)
+    if kind == "month_to_date":
+        return df.where(c.between(F.trunc(d, "month"), d))
+    if kind == "year":
+        return df.where(F.year(c) == F.year(d))
+    raise ValueError(f"unknown period {kind!r}")

@@ -67,3 +67,8 @@ def align_to_target(batch: DataFrame, target_schema: T.StructType) -> DataFrame:
         value = F.col(src).cast(field.dataType) if src else F.lit(None).cast(field.dataType)
         cols.append(value.alias(field.name))
     return batch.select(*cols)
+
+
+def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Remove the listed columns (names not present are ignored)."""
+    return df.drop(*cols)

@@ -149,10 +149,24 @@ class StoredTable:
         finally:
             _remove_own(self.spark, stage_result)
 
+    def _key_range(self, staged: DataFrame):
+        """Min and max of a single numeric key over the batch, or None."""
+        if len(self.keys) != 1:
+            return None
+        key = self.keys[0]
+        if not isinstance(staged.schema[key].dataType, (T.IntegerType, T.LongType, T.ShortType)):
+            return None
+        return staged.agg(F.min(key), F.max(key)).first()
+
     def _merge_partitions(self, staged: DataFrame, mode: str, order) -> None:
         cols = self.partition_cols
         target = self.read()
-        moved = target.join(staged.select(*self.keys).distinct(), self.keys, "left_semi").select(*cols)
+        candidates = target
+        bounds = self._key_range(staged)
+        if bounds is not None and bounds[0] is not None:
+            # keys rise with arrival, so the batch's key range skips most target row groups
+            candidates = target.where(F.col(self.keys[0]).between(F.lit(bounds[0]), F.lit(bounds[1])))
+        moved = candidates.join(staged.select(*self.keys).distinct(), self.keys, "left_semi").select(*cols)
         # partition values are bounded by the table layout (dates), never by row count
         touched = [tuple(r) for r in staged.select(*cols).union(moved).distinct().collect()]
         self.last_touched = touched

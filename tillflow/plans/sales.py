@@ -165,7 +165,7 @@ def sales_fact(header: DataFrame, lines: DataFrame, addons: DataFrame, commissio
     """
     h = select_headers(header, start, end, closed, merchant)
     narrow = (start is not None or merchant is not None) if restrict is None else restrict
-    ids = HeaderIds(h, with_range=start is not None) if narrow else None
+    ids = HeaderIds(h, with_range=start is not None or restrict is True) if narrow else None
     j = (h.join(line_totals(lines, ids), "id_transaction", "left")
          .join(addon_cost(lines, addons, ids), "id_transaction", "left")
          .join(commission_totals(commissions, ids), "id_transaction", "left")

@@ -66,7 +66,7 @@ def tax_fact(header: DataFrame, lines: DataFrame, extensions: DataFrame, start=N
     """One tax fact row per valid, unrefunded, receipted transaction."""
     h = select_headers(header, start, end, closed)
     narrow = (start is not None) if restrict is None else restrict
-    ids = HeaderIds(h, with_range=start is not None) if narrow else None
+    ids = HeaderIds(h, with_range=start is not None or restrict is True) if narrow else None
     j = h.join(line_tax(lines, extensions, ids), "id_transaction", "left")
     has_ext = F.coalesce(F.col("has_ext"), F.lit(False))
     fact = j.select(
