@@ -40,10 +40,13 @@ def sales_fact_merchant(spark: SparkSession, data_dir: str, merchant: int = 1088
 def run_sales_fact(spark: SparkSession, data_dir: str, wh: Warehouse, day) -> int:
     """One audited daily fact load: headers in the closed local window of ``day``, upserted by id."""
     start, end = day_window(day)
-    batch = build_fact(spark, data_dir, start=start, end=end)
     table = wh.table("sales_fact")
-    return audited(spark, wh.audit(), "sales_fact", day,
-                   lambda: table.load(batch, UPSERT, unique_by_construction=True))
+
+    def load() -> int:
+        batch = build_fact(spark, data_dir, start=start, end=end)
+        return table.load(batch, UPSERT, unique_by_construction=True)
+
+    return audited(spark, wh.audit(), "sales_fact", day, load)
 
 
 def _rows_of_window(table_df: DataFrame, day, ts_col: str) -> DataFrame:

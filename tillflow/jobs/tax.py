@@ -40,10 +40,13 @@ def tax_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = N
 def run_tax_fact(spark: SparkSession, data_dir: str, wh: Warehouse, day) -> int:
     """One audited daily tax fact load for the closed local window of ``day``."""
     start, end = day_window(day)
-    batch = build_fact(spark, data_dir, start=start, end=end)
     table = wh.table("tax_fact")
-    return audited(spark, wh.audit(), "tax_fact", day,
-                   lambda: table.load(batch, UPSERT, unique_by_construction=True))
+
+    def load() -> int:
+        batch = build_fact(spark, data_dir, start=start, end=end)
+        return table.load(batch, UPSERT, unique_by_construction=True)
+
+    return audited(spark, wh.audit(), "tax_fact", day, load)
 
 
 def tax_fact_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, warehouse: Warehouse | None = None) -> DataFrame:
