@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +77,13 @@ def export_dated(spark: SparkSession, data_dir: str, day="2023-10-01", key: str
 
 def run_parameterized_sql(spark: SparkSession, data_dir: str, start="2024-01-01", end="2024-02-01") -> DataFrame:
     """Monthly takings per merchant through bound parameters, with the session zone scoped to UTC."""
-    view = f"pos_transaction_{run_folder(spark, 'sql').rsplit('/', 1)[-1][:12]}"
+    view = f"pos_transaction_{uuid.uuid4().hex[:12]}"
     Sources(spark, data_dir).pos_transaction.createOrReplaceTempView(view)
     text = (f"SELECT m_user_id_user, count(*) AS transactions, sum(transaction_total) AS total "
             f"FROM {view} WHERE status = :status AND transaction_tgl >= CAST(:start AS TIMESTAMP_NTZ) "
             f"AND transaction_tgl < CAST(:end AS TIMESTAMP_NTZ) GROUP BY m_user_id_user")
-    return run_sql(spark, text, {"status": "1", "start": f"{start} 00:00:00", "end": f"{end} 00:00:00"},
-                   settings={"spark.sql.session.timeZone": "UTC"})
+    try:
+        return run_sql(spark, text, {"status": "1", "start": f"{start} 00:00:00", "end": f"{end} 00:00:00"},
+                       settings={"spark.sql.session.timeZone": "UTC"})
+    finally:
+        spark.catalog.dropTempView(view)

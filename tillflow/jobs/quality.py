@@ -68,3 +68,8 @@ def split_bill_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root receipt and depth of every split bill; rounds are checkpointed to the shared folder."""
     shared_root(spark)
     return Q.split_bill_roots(Sources(spark, data_dir).pos_transaction)
+
+
+def paid_vs_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return Q.paid_vs_payments(src.pos_transaction, src.transaction_has_payment_method)

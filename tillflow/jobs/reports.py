@@ -70,3 +70,14 @@ def sales_mart_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def inconsistent_dates(report: DataFrame) -> DataFrame:
     """The dates a reconcile report flags."""
     return report.where(~F.col("consistent"))
+
+
+def tax_mart_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tax fact and the daily tax mart as the nightly jobs do, then compare them per date."""
+    from tillflow.jobs import tax as TX
+    from tillflow.plans import tax as X
+    wh = Warehouse.fresh(spark, "tax_mart_reconcile")
+    fact = TX.tax_fact(spark, data_dir, wh)
+    daily = wh.table("tax_daily")
+    daily.overwrite_partitions(X.tax_daily(fact))
+    return R.tax_mart_reconcile(fact, daily.read())

@@ -123,3 +123,23 @@ def split_bill_roots(header: DataFrame, checkpoint=None) -> DataFrame:
         return state.select("id_transaction", F.col("cur").alias("root_no_nota"), F.col("depth").cast("int"))
     result = reduce(DataFrame.unionByName, done_parts)
     return result.select("id_transaction", "root_no_nota", F.col("depth").cast("int"))
+
+
+def paid_vs_payments(header: DataFrame, payments: DataFrame) -> DataFrame:
+    """Valid paid sales whose recorded paid amount differs from the sum of their payment rows.
+
+    Payments are summed per transaction before the join (repeated rows all
+    count); a paid sale with no payment rows compares against 0.
+    """
+    h = header.where(valid_sale() & F.col("transaction_paid").isNotNull())
+    per = (payments.groupBy(F.col("transaction_id_transaction").alias("id_transaction"))
+           .agg(F.sum("transaction_has_payment_method_value").alias("payments_value"),
+                F.count(F.lit(1)).alias("payment_rows")))
+    j = h.join(per, "id_transaction", "left")
+    value = F.coalesce(F.col("payments_value"), F.lit(0)).cast("decimal(38,2)")
+    return (j.select("id_transaction", "m_user_id_user", "m_cabang_id_cabang",
+                     F.to_date("transaction_tgl").alias("sale_date"),
+                     F.col("transaction_paid").cast("decimal(38,2)").alias("paid"), value.alias("payments_value"),
+                     F.coalesce(F.col("payment_rows"), F.lit(0)).alias("payment_rows"))
+            .where(F.col("paid") != F.col("payments_value"))
+            .withColumn("difference", F.col("paid") - F.col("payments_value")))

@@ -139,3 +139,19 @@ def sales_mart_reconcile(fact: DataFrame, hourly: DataFrame, daily: DataFrame) -
          (F.col("fact_transactions") == F.col("daily_transactions"))
     return j.select("date", "fact_rows", "fact_sales_value", "hourly_sales_value", "daily_sales_value",
                     "fact_transactions", "daily_transactions", F.coalesce(ok, F.lit(False)).alias("consistent"))
+
+
+def tax_mart_reconcile(fact: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per date, the tax fact and the daily tax mart must agree on all three measures."""
+    from tillflow.plans import tax as X
+    f = fact.groupBy(F.col(X.FACT + "date").alias("date")).agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        *[F.sum(X.FACT + m).cast(MEASURE).alias(f"fact_{m}") for m in X.MEASURES])
+    d = daily.groupBy(F.col(X.MART + "date").alias("date")).agg(
+        *[F.sum(X.MART + m).cast(MEASURE).alias(f"daily_{m}") for m in X.MEASURES])
+    j = f.join(d, "date", "left")
+    ok = F.lit(True)
+    for m in X.MEASURES:
+        ok = ok & F.col(f"fact_{m}").eqNullSafe(F.col(f"daily_{m}"))
+    return j.select("date", "fact_rows", *[c for m in X.MEASURES for c in (f"fact_{m}", f"daily_{m}")],
+                    F.coalesce(ok, F.lit(False)).alias("consistent"))
