@@ -49,11 +49,10 @@ def run_sales_fact(spark: SparkSession, data_dir: str, wh: Warehouse, day) -> in
     return audited(spark, wh.audit(), "sales_fact", day, load)
 
 
-def _rows_of_window(table_df: DataFrame, day, ts_col: str) -> DataFrame:
+def window_dates(day) -> tuple[dt.date, dt.date]:
+    """Business dates a closed daily window touches: the day and the next (for a sale at midnight)."""
     start, end = day_window(day)
-    d0, d1 = dt.date.fromisoformat(start[:10]), dt.date.fromisoformat(end[:10])
-    date_col = ts_col
-    return table_df.where(F.col(date_col).between(F.lit(d0), F.lit(d1)))
+    return dt.date.fromisoformat(start[:10]), dt.date.fromisoformat(end[:10])
 
 
 def sales_fact_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY,
@@ -63,7 +62,8 @@ def sales_fact_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY,
     run_sales_fact(spark, data_dir, wh, day)
     start, end = day_window(day)
     ids = build_fact(spark, data_dir, start=start, end=end).select(S.FACT + "id_transaction")
-    stored = _rows_of_window(wh.table("sales_fact").read(), day, S.FACT + "date")
+    d0, d1 = window_dates(day)
+    stored = wh.table("sales_fact").read().where(F.col(S.FACT + "date").between(F.lit(d0), F.lit(d1)))
     return stored.join(ids, S.FACT + "id_transaction", "left_semi").select(*stored.columns)
 
 

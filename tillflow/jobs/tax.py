@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.operators.audit import audited
 from tillflow.operators.filters import day_window
 from tillflow.operators.load import UPSERT
+from tillflow.jobs.sales import window_dates
 from tillflow.plans import tax as X
 from tillflow.sources.tables import Sources
 from tillflow.warehouse import Warehouse
@@ -55,7 +56,7 @@ def tax_fact_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, warehouse:
     run_tax_fact(spark, data_dir, wh, day)
     start, end = day_window(day)
     ids = build_fact(spark, data_dir, start=start, end=end).select(X.FACT + "id_transaction")
-    d0, d1 = dt.date.fromisoformat(start[:10]), dt.date.fromisoformat(end[:10])
+    d0, d1 = window_dates(day)
     stored = wh.table("tax_fact").read().where(F.col(X.FACT + "date").between(F.lit(d0), F.lit(d1)))
     return stored.join(ids, X.FACT + "id_transaction", "left_semi").select(*stored.columns)
 
