@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tillflow.plans import sales as S
 from tillflow.sources.tables import Sources
 from tillflow.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def outlet_top_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.outlet_top_sales(S.sales_daily(J.build_fact(spark, data_dir)))
@@ -64,6 +68,9 @@ def sales_mart_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = wh.table("sales_daily")
     daily.overwrite_partitions(S.sales_daily(fact))
     report = R.sales_mart_reconcile(fact, hourly.read(), daily.read())
+    bad = inconsistent_dates(report).select("date").limit(20).collect()
+    if bad:
+        log.warning("sales marts disagree on %d or more dates, first: %s", len(bad), [str(r[0]) for r in bad])
     return report
 
 

@@ -61,7 +61,8 @@ def sales_fact_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY,
     wh = warehouse or Warehouse.fresh(spark, "sales_fact_run")
     run_sales_fact(spark, data_dir, wh, day)
     start, end = day_window(day)
-    ids = build_fact(spark, data_dir, start=start, end=end).select(S.FACT + "id_transaction")
+    ids = S.select_headers(Sources(spark, data_dir).pos_transaction, start, end).select(
+        F.col("id_transaction").alias(S.FACT + "id_transaction"))
     d0, d1 = window_dates(day)
     stored = wh.table("sales_fact").read().where(F.col(S.FACT + "date").between(F.lit(d0), F.lit(d1)))
     return stored.join(ids, S.FACT + "id_transaction", "left_semi").select(*stored.columns)

@@ -55,7 +55,8 @@ def tax_fact_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, warehouse:
     wh = warehouse or Warehouse.fresh(spark, "tax_fact_run")
     run_tax_fact(spark, data_dir, wh, day)
     start, end = day_window(day)
-    ids = build_fact(spark, data_dir, start=start, end=end).select(X.FACT + "id_transaction")
+    ids = X.select_headers(Sources(spark, data_dir).pos_transaction, start, end).select(
+        F.col("id_transaction").alias(X.FACT + "id_transaction"))
     d0, d1 = window_dates(day)
     stored = wh.table("tax_fact").read().where(F.col(X.FACT + "date").between(F.lit(d0), F.lit(d1)))
     return stored.join(ids, X.FACT + "id_transaction", "left_semi").select(*stored.columns)

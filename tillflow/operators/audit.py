@@ -27,7 +27,7 @@ def audited(spark: SparkSession, audit: StoredTable, task_id: str, run_date, loa
         duration = int((time.monotonic() - t0) * 1000)
         row = (task_id, dt.date.fromisoformat(str(run_date)), state,
                None if state != "success" else int(rows), started, max(duration, 0))
-        audit.load(spark.createDataFrame([row], AUDIT), "append")
+        audit.append_rows(spark.createDataFrame([row], AUDIT))
 
 
 def succeeded(audit: DataFrame, task_id: str) -> DataFrame:

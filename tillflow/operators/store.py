@@ -136,6 +136,13 @@ class StoredTable:
         finally:
             _remove_own(spark, stage_batch)
 
+    def append_rows(self, rows: DataFrame) -> None:
+        """Append a few rows built on the Spark driver (such as an audit record) in one write."""
+        if self.partition_cols:
+            _write(self._aligned(rows), self.path, self.partition_cols, mode="append")
+        else:
+            self._aligned(rows).coalesce(1).write.mode("append").parquet(self.path)
+
     def _aligned(self, df: DataFrame) -> DataFrame:
         from tillflow.operators.relational import align_to_target
         return align_to_target(df, self.schema)

@@ -26,11 +26,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tillflow",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8, app: str = "tillflow",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or get) a session with the settings the jobs are tuned for."""
-    builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    """Create (or get) a session with the settings the jobs are tuned for.
+
+    Pass ``master=None`` under spark-submit to keep the cluster's master, and
+    ``shuffle_partitions=None`` to keep the cluster's shuffle width.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
