@@ -30,6 +30,7 @@ def job_catalog() -> dict:
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the job and show or write its result."""
     from tillflow.session import build_session
     parser = argparse.ArgumentParser(description="Run a tillflow job")
     parser.add_argument("job", choices=sorted(job_catalog()))

@@ -36,6 +36,7 @@ def instant_to_wall(ts: Column, session_zone: str, zone: str = "UTC") -> Column:
 
 
 def after_epoch(ts: Column) -> Column:
+    """True for wall-clock times after the 1970-01-01 placeholder."""
     return ts > F.lit(EPOCH).cast("timestamp_ntz")
 
 

@@ -23,35 +23,42 @@ def _attrs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item attributes with placeholder texts and NaN sort orders turned into NULL."""
     df = CL.normalize_nulls(_attrs(spark, data_dir), cols=["attribute_value", "sort_order"])
     return df.select("id", "attribute_value", "sort_order")
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item attributes with '-' for missing values and 0 for a missing default flag."""
     df = CL.fill_defaults(_attrs(spark, data_dir), {"attribute_value": "-", "is_default": 0})
     return df.select("id", "attribute_value", "is_default")
 
 
 def narrow_integral_floats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort orders narrowed to nullable bigint when they hold only whole numbers and NULLs."""
     return CL.narrow_integral_floats(_attrs(spark, data_dir).select("id", "sort_order"))
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item attributes cast by a type map: flag to boolean, amount to bigint, sort order to smallint."""
     df = CL.cast_columns(_attrs(spark, data_dir), {"is_default": "boolean", "price_delta": "bigint",
                                                    "sort_order": "smallint"})
     return df.select("id", "is_default", "price_delta", "sort_order")
 
 
 def null_epoch_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item attribute times with epoch placeholders turned into NULL."""
     return CL.null_epoch_timestamps(_attrs(spark, data_dir)).select("id", "created_at", "updated_at")
 
 
 def convert_for_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item attributes converted for text export: doubles, time text and base64 hashes."""
     df = CL.convert_for_export(_attrs(spark, data_dir))
     return df.select("id", "price_delta", "created_at", "updated_at", "image_hash", "attribute_value")
 
 
 def align_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source row laid out like the replica table (same columns and types, replicated_at NULL)."""
     src = Sources(spark, data_dir)
     return align(src.m_item_attribute, src.m_item_attribute_replica.schema)
 
@@ -67,18 +74,22 @@ def _load(spark: SparkSession, data_dir: str, mode: str, job: str) -> DataFrame:
 
 
 def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replica after appending every source row by column name."""
     return _load(spark, data_dir, APPEND, "load_append")
 
 
 def load_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replica after inserting source rows whose id it lacks; existing rows win."""
     return _load(spark, data_dir, INSERT_IGNORE, "load_insert_ignore")
 
 
 def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replica after upserting every source row by id; replicated_at is kept for matched ids."""
     return _load(spark, data_dir, UPSERT, "load_upsert")
 
 
 def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replica after replacing whole rows by id with the source rows."""
     return _load(spark, data_dir, REPLACE, "load_replace")
 
 

@@ -15,6 +15,7 @@ DEFAULT_DAY = "2023-10-01"
 
 
 def build_fact(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """The complimentary-sale plan over the source tables of ``data_dir``."""
     src = Sources(spark, data_dir)
     return C.compliment_fact(src.pos_transaction, src.transaction_has_promo, **kw)
 

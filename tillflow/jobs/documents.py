@@ -32,33 +32,40 @@ def read_document_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level fields found in the dump, with how many documents carry each and how many hold null."""
     return D.field_census(Sources(spark, data_dir).item_dump)
 
 
 def filter_changed_any(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents created or updated in the March 2024 window (UTC, both ends included)."""
     return D.changed_documents(_docs(spark, data_dir), *WINDOW)
 
 
 def project_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents reduced to the projection {name: 1, tags: 1}; the object id is kept."""
     return project(_docs(spark, data_dir), {"name": 1, "tags": 1})
 
 
 def select_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents renamed by a field map; a mapped field no document has becomes a NULL column."""
     return rename(_docs(spark, data_dir), {"_id": "item_doc_id", "name": "item_name",
                                            "has_active_status": "is_active", "colour": "colour_name"})
 
 
 def nested_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags, variants and meta of each document as lossless JSON text."""
     docs = _docs(spark, data_dir).select("_id", "tags", "variants", "meta")
     return CL.nested_to_json(docs, suffix="_json").select("_id", "tags_json", "variants_json", "meta_json")
 
 
 def array_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags of each document joined with ', ' (NULL elements skipped)."""
     docs = _docs(spark, data_dir).select("_id", "tags")
     return CL.array_to_string(docs, ["tags"]).withColumnRenamed("tags", "tags_text")
 
 
 def document_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of each document by updated_at (NULL lowest)."""
     return D.latest_documents(_docs(spark, data_dir))
 
 

@@ -14,8 +14,10 @@ def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_by_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction notes with each run of CR, LF and tab replaced by one space."""
     return CL.clean_by_regex(_notes(spark, data_dir), r"[\r\n\t]+")
 
 
 def strip_control_chars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction notes with NUL turned into a space and CR removed."""
     return CL.strip_control_chars(_notes(spark, data_dir))

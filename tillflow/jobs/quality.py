@@ -27,6 +27,7 @@ def passing_headers(header: DataFrame) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sales written after the daily fact run of their date had started."""
     return Q.late_arrivals(Sources(spark, data_dir).pos_transaction)
 
 
@@ -51,6 +52,7 @@ def orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identical repeated rows of the keyless child tables, per table and transaction."""
     src = Sources(spark, data_dir)
     return Q.duplicate_child_rows({
         "transaction_commission": (src.transaction_commission, "transactions_id_transaction"),
@@ -60,6 +62,7 @@ def duplicate_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids missing from the replica or the source, and ids whose shared columns differ."""
     src = Sources(spark, data_dir)
     return Q.replica_diff(src.m_item_attribute, src.m_item_attribute_replica)
 
@@ -71,5 +74,6 @@ def split_bill_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paid_vs_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid paid sales whose paid amount differs from the sum of their payment rows."""
     src = Sources(spark, data_dir)
     return Q.paid_vs_payments(src.pos_transaction, src.transaction_has_payment_method)

@@ -17,45 +17,55 @@ log = logging.getLogger(__name__)
 
 
 def outlet_top_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten outlets with the highest net sales per calendar month, from the daily mart."""
     return R.outlet_top_sales(S.sales_daily(J.build_fact(spark, data_dir)))
 
 
 def merchant_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's month: net sales, refunds, transactions, fact rows and average ticket."""
     return R.merchant_month_summary(J.build_fact(spark, data_dir))
 
 
 def refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refund rows, rate and amount per outlet and month."""
     return R.refund_rate(J.build_fact(spark, data_dir))
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payments per merchant broken down by payment method."""
     src = Sources(spark, data_dir)
     return R.payment_method_mix(src.pos_transaction, src.transaction_has_payment_method)
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly quantity, gross sales, line and transaction counts per product."""
     src = Sources(spark, data_dir)
     return R.product_sales(src.pos_transaction, src.transaction_detail)
 
 
 def top_products_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's five best-selling products by quantity over all dates."""
     src = Sources(spark, data_dir)
     return R.top_products_per_merchant(src.pos_transaction, src.transaction_detail)
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days and average sales per outlet and hour of day, from the hourly mart."""
     return R.hourly_profile(S.sales_hourly(J.build_fact(spark, data_dir)))
 
 
 def approx_distinct_cashiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cashiers per merchant and month (about 1% standard error)."""
     return R.approx_distinct_cashiers(Sources(spark, data_dir).pos_transaction)
 
 
 def approx_active_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated outlets with valid sales per date (about 0.5% standard error)."""
     return R.approx_active_outlets(Sources(spark, data_dir).pos_transaction)
 
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of each merchant's non-refund sale values."""
     return R.approx_basket_quantiles(J.build_fact(spark, data_dir))
 
 

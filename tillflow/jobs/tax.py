@@ -63,6 +63,7 @@ def tax_fact_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, warehouse:
 
 
 def tax_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Daily tax mart over all dates, written partitioned by date."""
     wh = warehouse or Warehouse.fresh(spark, "tax_daily")
     return _store(wh, "tax_daily", X.tax_daily(build_fact(spark, data_dir)))
 

@@ -48,6 +48,7 @@ def csv_records(df: DataFrame, sep: str = ",", null_marker: str = "", header: bo
 
 def export_csv(df: DataFrame, path: str, sep: str = ",", null_marker: str = "", header: bool = True,
                mode: str = "errorifexists", compression: str | None = None) -> None:
+    """Write CSV files with a header line, keeping dirty text intact."""
     w = df.write.mode(mode).options(header=str(header).lower(), **csv_options(sep, null_marker))
     if compression:
         w = w.option("compression", compression)
@@ -76,6 +77,7 @@ def json_lines(df: DataFrame) -> DataFrame:
 
 
 def export_ndjson(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> None:
+    """Write UTF-8 JSON-lines files (sorted keys, nulls kept)."""
     w = json_lines(df).write.mode(mode).option("lineSep", "\n")
     if compression:
         w = w.option("compression", compression)
@@ -100,6 +102,7 @@ def widen_for_parquet(df: DataFrame) -> DataFrame:
 
 
 def export_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write Parquet files with widened types."""
     widen_for_parquet(df).write.mode(mode).parquet(path)
 
 
@@ -231,4 +234,5 @@ def export_dated(df: DataFrame, base: str, key: str, run_date, fmt: str = "csv",
 
 
 def read_dated_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV export back with a declared schema."""
     return spark.read.options(header="true", multiLine="true", **csv_options(reading=True)).schema(schema).csv(path)

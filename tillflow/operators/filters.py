@@ -33,6 +33,7 @@ def in_window(ts: Column, start, end, closed: bool = True) -> Column:
 
 
 def filter_interval(df: DataFrame, ts_col: str, start, end, closed: bool = True) -> DataFrame:
+    """Rows whose ``ts_col`` lies in the window (closed or half-open)."""
     return df.where(in_window(F.col(ts_col), start, end, closed))
 
 

@@ -90,6 +90,7 @@ def load_upsert(target: DataFrame, batch: DataFrame, keys: list[str],
 
 def apply_mode(mode: str, target: DataFrame, batch: DataFrame, keys: list[str] | None,
                order: list[Column] | None = None) -> DataFrame:
+    """Apply the named load mode to a target and a batch."""
     if mode == APPEND:
         return load_append(target, batch)
     if mode == INSERT_IGNORE:

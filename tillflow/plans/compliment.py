@@ -26,6 +26,7 @@ SCHEMA = _struct([(PREFIX + "no", T.StringType()), (PREFIX + "transaction_id", T
 
 def compliment_fact(header: DataFrame, promos: DataFrame, start=None, end=None, closed: bool = True,
                     category: int = COMPLIMENT_PROMO, purposes=("5",), restrict: bool | None = None) -> DataFrame:
+    """Authorised sales (status valid, purpose sale, authoriser and cashier set) with a complimentary promo, one row each."""
     h = header.where((F.col("status") == VALID_STATUS) & F.col("transaction_purpose").isin(*purposes)
                      & F.col("transaction_otoritas").isNotNull() & F.col("transaction_id_kasir_bayar").isNotNull())
     if start is not None:

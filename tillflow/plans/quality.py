@@ -15,6 +15,7 @@ HEADER_RULES = ["epoch_time", "bad_type_detail", "null_refund", "null_receipt",
 
 
 def is_json_object(text) -> F.Column:
+    """True for text that parses as one JSON object."""
     parsed = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
     return F.ltrim(text).startswith("{") & parsed.isNotNull()
 

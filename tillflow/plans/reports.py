@@ -29,6 +29,7 @@ def _top_k(df: DataFrame, group: list[str], order: list[Column], k: int) -> Data
 
 
 def outlet_top_sales(daily: DataFrame, k: int = 10) -> DataFrame:
+    """The k outlets with the highest net sales per calendar month (ties: smaller outlet, then merchant)."""
     d = F.col(S.DAILY + "date")
     monthly = (daily.groupBy(*_ym(d), *S.OUTLET)
                .agg(F.sum(S.DAILY + "sales_value").cast(MEASURE).alias("sales_value")))
@@ -38,6 +39,7 @@ def outlet_top_sales(daily: DataFrame, k: int = 10) -> DataFrame:
 
 
 def merchant_month_summary(fact: DataFrame) -> DataFrame:
+    """Per merchant and month: net sales, refunds, counted transactions, fact rows and average ticket."""
     sale = ~F.col(F_ + "is_refund")
     zero = F.lit(0).cast(MEASURE)
     out = (fact.groupBy("m_user_id_user", *_ym(F.col(F_ + "date")))
@@ -50,6 +52,7 @@ def merchant_month_summary(fact: DataFrame) -> DataFrame:
 
 
 def refund_rate(fact: DataFrame) -> DataFrame:
+    """Per outlet and month: fact rows, refund rows, their share and the refunded amount."""
     refund = F.col(F_ + "is_refund")
     return (fact.groupBy(*S.OUTLET, *_ym(F.col(F_ + "date")))
             .agg(F.count(F.lit(1)).alias("fact_rows"), F.count_if(refund).alias("refund_rows"),
@@ -59,6 +62,7 @@ def refund_rate(fact: DataFrame) -> DataFrame:
 
 
 def payment_method_mix(header: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payment rows, amounts and fees per merchant, month and method, with each method's share."""
     h = header.where(valid_sale()).select(F.col("id_transaction").alias("transaction_id_transaction"),
                                           "m_user_id_user", "transaction_tgl")
     rows = payments.join(h, "transaction_id_transaction")
@@ -71,12 +75,14 @@ def payment_method_mix(header: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def valid_lines(header: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sale lines of valid sales and orders, with their header's merchant and sale time."""
     h = header.where(valid_sale()).select(F.col("id_transaction").alias("transactions_id_transaction"),
                                           "m_user_id_user", "transaction_tgl")
     return lines.join(h, "transactions_id_transaction")
 
 
 def product_sales(header: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per product and month: quantity, gross sales, lines and distinct transactions."""
     return (valid_lines(header, lines)
             .groupBy("m_product_id_product", *_ym(F.col("transaction_tgl")))
             .agg(F.sum("transaction_detail_jumlah").cast(MEASURE).alias("quantity"),
@@ -86,6 +92,7 @@ def product_sales(header: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def top_products_per_merchant(header: DataFrame, lines: DataFrame, k: int = 5) -> DataFrame:
+    """Each merchant's k best-selling products by quantity (ties: smaller product id)."""
     per = (valid_lines(header, lines).groupBy("m_user_id_user", "m_product_id_product")
            .agg(F.sum("transaction_detail_jumlah").cast(MEASURE).alias("quantity")))
     top = _top_k(per, ["m_user_id_user"], [F.col("quantity").desc(), F.col("m_product_id_product").asc()], k)
@@ -93,6 +100,7 @@ def top_products_per_merchant(header: DataFrame, lines: DataFrame, k: int = 5) -
 
 
 def hourly_profile(hourly: DataFrame) -> DataFrame:
+    """Per outlet and hour of day: trading days, sales and average sales on those days."""
     return (hourly.groupBy(*S.OUTLET, F.col(S.HOURLY + "hour").alias("hour"))
             .agg(F.countDistinct(S.HOURLY + "date").alias("days"),
                  F.sum(S.HOURLY + "sales_value").cast(MEASURE).alias("sales_value"))
@@ -100,12 +108,14 @@ def hourly_profile(hourly: DataFrame) -> DataFrame:
 
 
 def approx_distinct_cashiers(header: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct cashiers per merchant and month."""
     h = header.where(valid_sale())
     return (h.groupBy("m_user_id_user", *_ym(F.col("transaction_tgl")))
             .agg(F.approx_count_distinct("transaction_id_kasir_bayar", rsd).cast("double").alias("cashiers")))
 
 
 def approx_active_outlets(header: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of outlets with valid sales per date."""
     h = header.where(valid_sale())
     outlet = F.xxhash64("m_user_id_user", "m_cabang_id_cabang")
     return (h.groupBy(F.to_date("transaction_tgl").alias("date"))
@@ -113,6 +123,7 @@ def approx_active_outlets(header: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 
 def approx_basket_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Median and 90th percentile of each merchant's sale values from a mergeable quantile summary."""
     sales = fact.where(~F.col(F_ + "is_refund"))
     q = F.percentile_approx(F.col(F_ + "sales_value"), [0.5, 0.9], accuracy)
     return (sales.groupBy("m_user_id_user").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

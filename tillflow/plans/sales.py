@@ -137,6 +137,7 @@ def addon_cost(lines: DataFrame, addons: DataFrame, ids: DataFrame | None = None
 
 
 def commission_totals(commissions: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Staff commission per transaction; repeated rows all count, NULL amounts are skipped."""
     commissions = _restrict(commissions, "transactions_id_transaction", ids)
     return (commissions.groupBy(F.col("transactions_id_transaction").alias("id_transaction"))
             .agg(_zero_sum(F.col("commission_total_nominal")).alias("commission_sum")))

@@ -16,6 +16,7 @@ SQL_DIR = os.path.dirname(os.path.abspath(__file__))
 
 
 def available() -> list[str]:
+    """Names of the queries that have reference SQL."""
     return sorted(n[:-4] for n in os.listdir(SQL_DIR) if n.endswith(".sql"))
 
 

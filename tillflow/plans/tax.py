@@ -87,16 +87,19 @@ def _sums(src: str):
 
 
 def tax_daily(fact: DataFrame) -> DataFrame:
+    """Transaction value, tax and product tax per outlet, date and tax base type."""
     return conform(fact.groupBy(*OUTLET, F.col(FACT + "date").alias(MART + "date"),
                                 F.col(FACT + "base_type").alias(MART + "base_type")).agg(*_sums(FACT)), DAILY_SCHEMA)
 
 
 def tax_monthly(daily: DataFrame) -> DataFrame:
+    """Calendar-month sums of the daily tax mart."""
     d = F.col(MART + "date")
     return conform(daily.groupBy(*OUTLET, F.month(d).alias(MART + "month"), F.year(d).alias(MART + "year"),
                                  F.col(MART + "base_type")).agg(*_sums(MART)), MONTHLY_SCHEMA)
 
 
 def tax_yearly(monthly: DataFrame) -> DataFrame:
+    """Calendar-year sums of the monthly tax mart."""
     return conform(monthly.groupBy(*OUTLET, F.col(MART + "year"), F.col(MART + "base_type"))
                    .agg(*_sums(MART)), YEARLY_SCHEMA)

@@ -10,6 +10,7 @@ from tillflow.schemas import SOURCE_TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a source table's Parquet dataset below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -32,6 +33,7 @@ class Sources:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -32,6 +32,7 @@ BUCKETS = 16
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+    """New files of a landing folder as a stream, oldest first, a few files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch))
             .option("latestFirst", "false").parquet(landing))
 
@@ -111,6 +112,7 @@ def stream_compliment(spark: SparkSession, landing: str, data_dir: str, wh: Ware
 
 
 def replica_stream_table(wh: Warehouse):
+    """The live replica, partitioned by key bucket so a micro-batch rewrites only its buckets."""
     schema = T.StructType(M_ITEM_ATTRIBUTE_REPLICA.fields + [T.StructField("key_bucket", T.IntegerType())])
     return wh.table("item_attribute_replica_live", schema, keys=["id"], partition_cols=["key_bucket"])
 
@@ -129,6 +131,7 @@ def stream_upsert(spark: SparkSession, landing: str, replica: DataFrame, wh: War
 
 
 def document_stream_table(wh: Warehouse):
+    """The live document table with each row's version instant, partitioned by key bucket."""
     schema = T.StructType([T.StructField(n, T.StringType()) if n not in ("merchant_id", "is_active")
                            else T.StructField(n, T.LongType() if n == "merchant_id" else T.BooleanType())
                            for n in ["id", "merchant_id", "name", "is_active", "created_at", "updated_at",
