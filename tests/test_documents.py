@@ -45,3 +45,27 @@ def test_upsert_rows_local_text_and_json(spark):
     assert row["name"] is None and row["created_at"] == "2024-03-02 03:00:00+07:00" and row["updated_at"] is None
     assert row["tags"] == '["t",null]' and row["variants"] == '[{"sku":"s","price":null}]'
     assert row["meta"] == '{"k":null,"note":"it\'s"}'
+
+
+def test_document_loads_are_idempotent(spark, small):
+    from tillflow.jobs import documents
+    from tillflow.warehouse import Warehouse
+    for job in (documents.document_upsert, documents.document_bulk_load):
+        wh = Warehouse.fresh(spark, "doc_rerun")
+        first = job(spark, small, wh).collect()
+        second = job(spark, small, wh).collect()
+        assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
+        ids = [r["id"] for r in second]
+        assert len(ids) == len(set(ids))
+
+
+def test_document_upsert_window_and_nulls(spark, small):
+    from tillflow.jobs import documents
+    rows = documents.document_upsert(spark, small).collect()
+    raw = spark.read.parquet(f"{small}/item_documents.parquet")
+    lo, hi = dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
+    changed = {r["_id"] for r in raw.collect()
+               if any(t is not None and lo <= t.replace(tzinfo=None) <= hi for t in (r["created_at"], r["updated_at"]))}
+    assert {r["id"] for r in rows} == changed
+    assert all(r["name"] not in ("None", "nan", "") for r in rows)
+    assert all(r["created_at"] is None or r["created_at"].endswith("+07:00") for r in rows)

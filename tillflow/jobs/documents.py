@@ -69,18 +69,18 @@ def document_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.latest_documents(_docs(spark, data_dir))
 
 
-def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Changed documents, latest version per id, upserted into a keyed table with nested values as JSON."""
-    wh = Warehouse.fresh(spark, "document_upsert")
+    wh = warehouse or Warehouse.fresh(spark, "document_upsert")
     batch = D.upsert_rows(D.latest_documents(D.changed_documents(_docs(spark, data_dir), *WINDOW)), _zone(spark))
     table = wh.table("item_documents_keyed", batch.schema, keys=["id"])
     table.load(batch, UPSERT)
     return table.read()
 
 
-def document_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_bulk_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Changed documents, latest version per id, loaded flat with whole-row replacement."""
-    wh = Warehouse.fresh(spark, "document_bulk_load")
+    wh = warehouse or Warehouse.fresh(spark, "document_bulk_load")
     batch = D.flat_rows(D.latest_documents(D.changed_documents(_docs(spark, data_dir), *WINDOW)), _zone(spark))
     table = wh.table("item_documents_flat", batch.schema, keys=["id"])
     table.load(batch, REPLACE)
