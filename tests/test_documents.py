@@ -69,3 +69,19 @@ def test_document_upsert_window_and_nulls(spark, small):
     assert {r["id"] for r in rows} == changed
     assert all(r["name"] not in ("None", "nan", "") for r in rows)
     assert all(r["created_at"] is None or r["created_at"].endswith("+07:00") for r in rows)
+
+
+def test_exported_json_lines_read_back(spark, small, tmp_path):
+    from tillflow.operators.export import export_ndjson
+    from tillflow.sources.documents import read_documents
+    raw = spark.read.parquet(f"{small}/item_documents.parquet")
+    export_ndjson(raw, str(tmp_path / "docs"))
+    with open(tmp_path / "docs" / "extra.json", "w", encoding="utf-8") as f:
+        f.write('{"_id": "bad", "merchant_id": "not a number"}\n')  # made-up bad line
+    docs, bad = read_documents(spark, str(tmp_path / "docs"), ITEM_DOCUMENTS, timestamp_format="yyyy-MM-dd HH:mm:ss")
+    assert bad.count() == 1 and docs.count() == raw.count()
+    cut = [F.col(c) for c in ["_id", "merchant_id", "name", "has_active_status", "tags", "variants", "meta"]]
+    secs = [F.date_trunc("second", F.col(c)).alias(c) for c in ["created_at", "updated_at"]]
+    want = raw.select(*cut, *secs)
+    got = docs.select(*cut, *[F.col(c) for c in ["created_at", "updated_at"]])
+    assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()

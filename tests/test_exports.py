@@ -77,3 +77,9 @@ def test_schema_file(spark, folder):
     fields = json.loads(spark.read.text(f"{folder}/schema").first()[0])
     assert fields == [{"name": "a", "type": "INTEGER", "mode": "REQUIRED"},
                       {"name": "t", "type": "DATETIME", "mode": "NULLABLE"}]
+
+
+def test_json_lines_keep_null_struct(spark, folder):
+    df = spark.createDataFrame([(1, None), (2, (None, "x"))], "id int, m struct<k:int,note:string>")
+    lines = sorted(r["line"] for r in E.json_lines(df).collect())
+    assert lines == ['{"id":1,"m":null}', '{"id":2,"m":{"k":null,"note":"x"}}']

@@ -58,8 +58,9 @@ def export_csv(df: DataFrame, path: str, sep: str = ",", null_marker: str = "",
 def _sorted_value(c: Column, t: T.DataType, zone: str) -> Column:
     """Re-shape a value so every struct lists its fields in sorted order; instants as UTC text."""
     if isinstance(t, T.StructType):
-        return F.struct(*[_sorted_value(c.getField(f.name), f.dataType, zone).alias(f.name)
-                          for f in sorted(t.fields, key=lambda f: f.name)])
+        shaped = F.struct(*[_sorted_value(c.getField(f.name), f.dataType, zone).alias(f.name)
+                            for f in sorted(t.fields, key=lambda f: f.name)])
+        return F.when(c.isNotNull(), shaped)
     if isinstance(t, T.ArrayType):
         return F.transform(c, lambda x: _sorted_value(x, t.elementType, zone))
     if isinstance(t, T.TimestampType):
@@ -72,7 +73,8 @@ def _sorted_value(c: Column, t: T.DataType, zone: str) -> Column:
 def json_lines(df: DataFrame) -> DataFrame:
     """One JSON object per row: keys sorted at every level, NULLs kept as null, Unicode unescaped."""
     zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-    shaped = _sorted_value(F.struct(*df.columns), df.schema, zone)
+    shaped = F.struct(*[_sorted_value(F.col(f.name), f.dataType, zone).alias(f.name)
+                        for f in sorted(df.schema.fields, key=lambda f: f.name)])
     return df.select(F.to_json(shaped, {"ignoreNullFields": "false"}).alias("line"))
 
 
