@@ -125,3 +125,69 @@ def test_export_ndjson_lines(spark, small):
     for line in lines:
         obj = json.loads(line)
         assert list(obj) == sorted(obj) and len(obj) == 9
+
+
+def _valid_document(text):
+    """The dump rule in plain Python: one JSON object whose known fields have the right JSON types."""
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        return False
+    if not isinstance(doc, dict):
+        return False
+
+    def is_int(v):
+        return isinstance(v, int) and not isinstance(v, bool)
+
+    def wrapped(v, key):
+        return isinstance(v, dict) and isinstance(v.get(key), str)
+
+    checks = {
+        "_id": lambda v: wrapped(v, "$oid"), "merchant_id": is_int, "name": lambda v: isinstance(v, str),
+        "has_active_status": lambda v: isinstance(v, bool), "created_at": lambda v: wrapped(v, "$date"),
+        "updated_at": lambda v: wrapped(v, "$date"),
+        "tags": lambda v: isinstance(v, list) and all(x is None or isinstance(x, str) for x in v),
+        "variants": lambda v: isinstance(v, list) and all(
+            x is None or (isinstance(x, dict) and (x.get("sku") is None or isinstance(x.get("sku"), str))
+                          and (x.get("price") is None or isinstance(x.get("price"), (int, float)))) for x in v),
+        "meta": lambda v: isinstance(v, dict) and (v.get("k") is None or is_int(v.get("k")))
+        and (v.get("note") is None or isinstance(v.get("note"), str)),
+    }
+    return all(doc.get(k) is None or ok(doc[k]) for k, ok in checks.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_document_dump_split(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    lines = spark.read.parquet(f"{data}/item_dump.parquet").collect()
+    want = {r["line_no"] for r in lines if _valid_document(r["body"])}
+    got = {r["line_no"] for r in documents.read_document_dump(spark, data).collect()}
+    assert got == want
+
+
+def test_field_census_brute_force(spark, small):
+    counts = {}
+    for r in spark.read.parquet(f"{small}/item_dump.parquet").collect():
+        try:
+            doc = json.loads(r["body"])
+        except ValueError:
+            continue
+        if isinstance(doc, dict):
+            for k, v in doc.items():
+                docs, nulls = counts.get(k, (0, 0))
+                counts[k] = (docs + 1, nulls + (v is None))
+    got = {r["field"]: (r["docs"], r["null_docs"]) for r in documents.document_field_census(spark, small).collect()}
+    assert got == counts
+
+
+def test_document_upsert_json_fields(spark, small):
+    raw = {}
+    for r in spark.read.parquet(f"{small}/item_documents.parquet").collect():
+        raw.setdefault(r["_id"], []).append(r)
+    for row in documents.document_upsert(spark, small).collect():
+        versions = raw[row["id"]]
+        best = max(versions, key=lambda v: (v["updated_at"] is not None, v["updated_at"] or 0))
+        assert (json.loads(row["tags"]) if row["tags"] is not None else None) == best["tags"]
+        assert (json.loads(row["meta"]) if row["meta"] is not None else None) == (
+            best["meta"].asDict() if best["meta"] is not None else None)
+        assert row["merchant_id"] == best["merchant_id"]
