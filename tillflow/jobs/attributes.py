@@ -11,13 +11,18 @@ from tillflow.functions import cleanse as CL
 from tillflow.operators.filters import day_window, filter_by_keyset as keyset, filter_interval
 from tillflow.operators.load import APPEND, INSERT_IGNORE, REPLACE, UPSERT
 from tillflow.operators.relational import align_to_target as align
-from tillflow.schemas import M_ITEM_ATTRIBUTE_REPLICA
+from tillflow.operators.store import DerivedPartitions
 from tillflow.sources.tables import Sources
 from tillflow.warehouse import Warehouse
 
 KEY = ["id"]
 
 
+def replica_table(wh: Warehouse) -> DerivedPartitions:
+    """The item-attribute replica of a warehouse (partitioned by creation month)."""
+    return wh.replica()
+
+
 def _attrs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources(spark, data_dir).m_item_attribute
 
@@ -67,7 +72,7 @@ def _load(spark: SparkSession, data_dir: str, mode: str, job: str) -> DataFrame:
     """Seed a replica table from its last snapshot, then load every source row with ``mode``."""
     src = Sources(spark, data_dir)
     wh = Warehouse.fresh(spark, job)
-    table = wh.table("item_attribute_replica", M_ITEM_ATTRIBUTE_REPLICA, keys=KEY)
+    table = replica_table(wh)
     table.load(src.m_item_attribute_replica, APPEND)
     table.load(src.m_item_attribute, mode)
     return table.read()
@@ -102,7 +107,7 @@ def replica_refresh(spark: SparkSession, data_dir: str, day="2024-04-15") -> Dat
     """One daily replica run: rows created on ``day`` are upserted into the replica by id."""
     src = Sources(spark, data_dir)
     wh = Warehouse.fresh(spark, "replica_refresh")
-    table = wh.table("item_attribute_replica", M_ITEM_ATTRIBUTE_REPLICA, keys=KEY)
+    table = replica_table(wh)
     table.load(src.m_item_attribute_replica, APPEND)
     start, end = day_window(day)
     table.load(replica_batch(src.m_item_attribute, start, end), UPSERT)
@@ -118,7 +123,7 @@ def replica_backfill(spark: SparkSession, data_dir: str, first="2023-01-01", las
     """
     src = Sources(spark, data_dir)
     wh = Warehouse.fresh(spark, "replica_backfill")
-    table = wh.table("item_attribute_replica", M_ITEM_ATTRIBUTE_REPLICA, keys=KEY)
+    table = replica_table(wh)
     table.load(src.m_item_attribute_replica, APPEND)
     d1 = dt.date.fromisoformat(str(last)) + dt.timedelta(days=1)
     table.load(replica_batch(src.m_item_attribute, f"{first} 00:00:00", f"{d1} 00:00:00"), UPSERT)

@@ -223,3 +223,36 @@ def _partition_in(cols: list[str], values: list[tuple]) -> Column:
             term = term & (F.col(c) == F.lit(x))
         cond = cond | term
     return cond
+
+
+class DerivedPartitions:
+    """A stored table partitioned by columns computed from its own data, such as a creation month.
+
+    Rows of a daily batch then fall into few partitions, so keyed loads
+    rebuild those partitions only.  The derived columns are added on the way
+    in and dropped on the way out.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str] | None,
+                 derived: dict[str, tuple[Column, T.DataType]]):
+        full = T.StructType(schema.fields + [T.StructField(n, t, True) for n, (_, t) in derived.items()])
+        self.inner = StoredTable(spark, path, full, keys, list(derived))
+        self.schema = schema
+        self.derived = derived
+        self.path = path
+
+    def _with_derived(self, df: DataFrame) -> DataFrame:
+        return df.select(*df.columns, *[e.alias(n) for n, (e, _) in self.derived.items()])
+
+    def exists(self) -> bool:
+        return self.inner.exists()
+
+    def load(self, batch: DataFrame, mode: str, **kw) -> int:
+        return self.inner.load(self._with_derived(batch), mode, **kw)
+
+    def read(self) -> DataFrame:
+        return self.inner.read().drop(*self.derived)
+
+    @property
+    def last_touched(self):
+        return self.inner.last_touched

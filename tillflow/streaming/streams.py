@@ -24,7 +24,7 @@ from tillflow.plans import compliment as C
 from tillflow.plans import documents as D
 from tillflow.plans import sales as S
 from tillflow.plans import tax as X
-from tillflow.schemas import ITEM_DOCUMENTS, M_ITEM_ATTRIBUTE, M_ITEM_ATTRIBUTE_REPLICA, POS_TRANSACTION
+from tillflow.schemas import ITEM_DOCUMENTS, M_ITEM_ATTRIBUTE, POS_TRANSACTION
 from tillflow.sources.tables import Sources
 from tillflow.warehouse import Warehouse
 
@@ -112,9 +112,8 @@ def stream_compliment(spark: SparkSession, landing: str, data_dir: str, wh: Ware
 
 
 def replica_stream_table(wh: Warehouse):
-    """The live replica, partitioned by key bucket so a micro-batch rewrites only its buckets."""
-    schema = T.StructType(M_ITEM_ATTRIBUTE_REPLICA.fields + [T.StructField("key_bucket", T.IntegerType())])
-    return wh.table("item_attribute_replica_live", schema, keys=["id"], partition_cols=["key_bucket"])
+    """The live replica, partitioned by creation month: arriving rows touch the newest months only."""
+    return wh.replica()
 
 
 def stream_upsert(spark: SparkSession, landing: str, replica: DataFrame, wh: Warehouse, checkpoint: str,
@@ -122,10 +121,10 @@ def stream_upsert(spark: SparkSession, landing: str, replica: DataFrame, wh: War
     """Upsert arriving item-attribute rows into the replica by id (seeded from ``replica`` once)."""
     table = replica_stream_table(wh)
     if not table.exists():
-        table.load(with_bucket(replica, "id"), "append")
+        table.load(replica, "append")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        table.load(with_bucket(batch, "id"), UPSERT)
+        table.load(batch, UPSERT)
 
     run_until_caught_up(read_landing(spark, landing, M_ITEM_ATTRIBUTE, files_per_batch), apply, checkpoint)
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.operators.store import StoredTable
+from tillflow.operators.store import DerivedPartitions, StoredTable
 from tillflow.plans import compliment as C
 from tillflow.plans import sales as S
 from tillflow.plans import tax as X
-from tillflow.schemas import AUDIT
+from tillflow.schemas import AUDIT, M_ITEM_ATTRIBUTE_REPLICA
 from tillflow.session import run_folder
 
 LAYOUTS = {
@@ -57,3 +58,13 @@ class Warehouse:
 
     def audit(self) -> StoredTable:
         return self.table("load_audit")
+
+    def replica(self) -> DerivedPartitions:
+        """The item-attribute replica, partitioned by creation month.
+
+        A daily refresh copies rows created on one date, so it rebuilds one
+        month of the replica instead of rewriting the whole table.
+        """
+        month = (F.trunc(F.col("created_at").cast("date"), "month"), T.DateType())
+        return DerivedPartitions(self.spark, self.path("item_attribute_replica"), M_ITEM_ATTRIBUTE_REPLICA,
+                                 ["id"], {"created_month": month})
