@@ -11,6 +11,7 @@ from tillflow.jobs import sales as J
 from tillflow.plans import reports as R
 from tillflow.plans import sales as S
 from tillflow.sources.tables import Sources
+from tillflow.session import shared_root
 from tillflow.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,7 +78,9 @@ def sales_mart_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly.overwrite_partitions(S.sales_hourly(fact))
     daily = wh.table("sales_daily")
     daily.overwrite_partitions(S.sales_daily(fact))
-    report = R.sales_mart_reconcile(fact, hourly.read(), daily.read())
+    # one row per date: materialise it once for both the warning and the caller
+    shared_root(spark)
+    report = R.sales_mart_reconcile(fact, hourly.read(), daily.read()).checkpoint()
     bad = inconsistent_dates(report).select("date").limit(20).collect()
     if bad:
         log.warning("sales marts disagree on %d or more dates, first: %s", len(bad), [str(r[0]) for r in bad])
