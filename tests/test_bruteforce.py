@@ -191,3 +191,29 @@ def test_document_upsert_json_fields(spark, small):
         assert (json.loads(row["meta"]) if row["meta"] is not None else None) == (
             best["meta"].asDict() if best["meta"] is not None else None)
         assert row["merchant_id"] == best["merchant_id"]
+
+
+def test_table_export_manifest_counts_every_row(spark, small):
+    m = exports.table_export(spark, small, max_bytes=64 * 1024).collect()
+    valid = spark.read.parquet(f"{small}/pos_transaction.parquet").where(F.col("status") == "1").count()
+    assert sum(r["row_count"] for r in m) == valid and all(r["total_files"] == len(m) for r in m)
+    assert all(r["mime_type"] == "application/json" for r in m) and len(m) > 1
+
+
+def test_export_parquet_types_and_rows(spark, small):
+    out = exports.export_parquet(spark, small)
+    types = {f.name: f.dataType.simpleString() for f in out.schema.fields}
+    assert types["is_default"] == "bigint" and types["price_delta"] == "double" and types["sort_order"] == "double"
+    assert out.count() == spark.read.parquet(f"{small}/m_item_attribute.parquet").count()
+    fraction = F.date_format("created_at", "SSSSSS")
+    assert out.where(F.col("created_at").isNotNull() & (fraction != "000000")).isEmpty()
+
+
+def test_load_audit_row(spark, small):
+    from tillflow.jobs import sales
+    row = sales.load_audit(spark, small).collect()
+    assert len(row) == 1
+    r = row[0]
+    batch = sales.sales_fact_run(spark, small).count()
+    assert (r["task_id"], str(r["run_date"]), r["state"], r["num_row"]) == ("sales_fact", "2023-10-01", "success", batch)
+    assert r["duration_ms"] >= 0
