@@ -18,6 +18,7 @@ Staging folders are created by the load itself and removed when it ends.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -107,16 +108,23 @@ class StoredTable:
         whole = sorted(batch.columns) == sorted(self.schema.fieldNames())
         obs = Observation(f"rows-{uuid.uuid4().hex}")
         stage_batch = self._staging("batch")
+        # a first load of a whole-row batch is staged in its final layout and published by renaming
+        direct = whole and order is None and self.partition_cols is not None and not self.exists()
         try:
-            # staged flat: one folder, listed on the driver, read by every later step
-            _write(batch.observe(obs, F.count(F.lit(1)).alias("rows")), stage_batch, None)
-            rows = int(obs.get["rows"])
+            _write(batch.observe(obs, F.count(F.lit(1)).alias("rows")), stage_batch,
+                   self.partition_cols if direct else None)
+            rows = _observed_rows(obs, lambda: read_stored(spark, stage_batch, batch.schema).count())
             self.last_touched = []
             if rows == 0:
                 return 0
-            staged = spark.read.schema(batch.schema).parquet(stage_batch)
+            staged = read_stored(spark, stage_batch, batch.schema) if direct else \
+                spark.read.schema(batch.schema).parquet(stage_batch)
             if mode != APPEND and not unique_by_construction:
                 check_keys(staged, self.keys, allow_repeats=allow_repeats or order is not None)
+            if direct:
+                self.last_touched = _listed_partitions(spark, stage_batch, self.partition_cols, self.schema)
+                _rename(spark, stage_batch, self.path)
+                return rows
             if self.partition_cols:
                 self.last_touched = [tuple(r) for r in staged.select(*self.partition_cols).distinct().collect()]
             if not self.exists():
@@ -211,6 +219,44 @@ class StoredTable:
         self.replace_partitions_from(rows, touched)
 
 
+def _observed_rows(obs: Observation, recount) -> int:
+    """Rows counted while writing; an empty input whose plan Spark skipped entirely is recounted."""
+    try:
+        metrics = obs.get
+    except Exception:
+        return int(recount())
+    return int(metrics["rows"]) if metrics and metrics.get("rows") is not None else int(recount())
+
+
+def _listed_partitions(spark: SparkSession, path: str, cols: list[str], schema: T.StructType) -> list[tuple]:
+    """Partition values of a partitioned folder, read from its folder names (no data is read)."""
+    from urllib.parse import unquote
+    fs, root = _fs(spark, path)
+    types = {f.name: f.dataType for f in schema.fields}
+
+    def parse(col: str, text: str):
+        text = unquote(text)
+        if text == "__HIVE_DEFAULT_PARTITION__":
+            return None
+        t = types[col]
+        if isinstance(t, T.DateType):
+            return dt.date.fromisoformat(text)
+        if isinstance(t, (T.IntegerType, T.LongType, T.ShortType)):
+            return int(text)
+        return text
+
+    found = [((), root)]
+    for col in cols:
+        deeper = []
+        for values, folder in found:
+            for st in fs.listStatus(folder):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith(f"{col}="):
+                    deeper.append((values + (parse(col, name[len(col) + 1:]),), st.getPath()))
+        found = deeper
+    return [values for values, _ in found]
+
+
 def _partition_in(cols: list[str], values: list[tuple]) -> Column:
     if not values:
         return F.lit(False)
