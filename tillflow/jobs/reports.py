@@ -101,3 +101,8 @@ def tax_mart_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = wh.table("tax_daily")
     daily.overwrite_partitions(X.tax_daily(fact))
     return R.tax_mart_reconcile(fact, daily.read())
+
+
+def outlet_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlets' trading spans with the days missing in between, to spot tills that stopped syncing."""
+    return R.outlet_day_gaps(S.sales_daily(J.build_fact(spark, data_dir)))

@@ -166,3 +166,18 @@ def tax_mart_reconcile(fact: DataFrame, daily: DataFrame) -> DataFrame:
         ok = ok & F.col(f"fact_{m}").eqNullSafe(F.col(f"daily_{m}"))
     return j.select("date", "fact_rows", *[c for m in X.MEASURES for c in (f"fact_{m}", f"daily_{m}")],
                     F.coalesce(ok, F.lit(False)).alias("consistent"))
+
+
+def outlet_day_gaps(daily: DataFrame) -> DataFrame:
+    """Per outlet: first and last trading date, trading days, days missing between them, longest gap.
+
+    Dates are first reduced to one row per outlet and date, so the window per
+    outlet holds at most one row per calendar day whatever the outlet's volume.
+    """
+    days = daily.select(*S.OUTLET, F.col(S.DAILY + "date").alias("date")).distinct()
+    w = Window.partitionBy(*S.OUTLET).orderBy("date")
+    gaps = days.withColumn("gap", F.coalesce(F.datediff("date", F.lag("date").over(w)) - 1, F.lit(0)))
+    return (gaps.groupBy(*S.OUTLET)
+            .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                 F.count(F.lit(1)).alias("trading_days"), F.sum("gap").cast("long").alias("missing_days"),
+                 F.max("gap").cast("int").alias("longest_gap")))
