@@ -2,7 +2,7 @@
 
 import pytest
 
-from tillflow.jobs import reports, sales, tax
+from tillflow.jobs import documents, reports, sales, tax
 from tillflow.plans import sales as S
 from tillflow.sources.tables import read_mart_period
 from tillflow.warehouse import Warehouse
@@ -18,6 +18,8 @@ def plan(df):
     lambda spark, d: tax.build_fact(spark, d),
     lambda spark, d: reports.product_sales(spark, d),
     lambda spark, d: reports.outlet_top_sales(spark, d),
+    lambda spark, d: reports.outlet_day_gaps(spark, d),
+    lambda spark, d: documents.field_type_census(spark, d),
 ])
 def test_no_python_or_cartesian(spark, small, build):
     text = plan(build(spark, small))

@@ -36,6 +36,11 @@ def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.field_census(Sources(spark, data_dir).item_dump)
 
 
+def field_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per top-level field of the dump, how many documents hold it as each JSON type."""
+    return D.field_type_census(Sources(spark, data_dir).item_dump)
+
+
 def filter_changed_any(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents created or updated in the March 2024 window (UTC, both ends included)."""
     return D.changed_documents(_docs(spark, data_dir), *WINDOW)

@@ -98,3 +98,23 @@ def flat_rows(docs: DataFrame, session_zone: str) -> DataFrame:
         instant_to_wall(F.col("created_at"), session_zone).alias("created_at"),
         instant_to_wall(F.col("updated_at"), session_zone).alias("updated_at"), "tags")
     return CL.array_to_string(CL.null_epoch_timestamps(rows, ["created_at", "updated_at"]), ["tags"])
+
+
+def field_type_census(dump: DataFrame) -> DataFrame:
+    """Per top-level field of the lines that parse as one JSON object: documents holding each JSON type.
+
+    Lines are parsed into the variant type and their top-level entries
+    exploded, so a field written as text in some documents and as a number
+    in others shows up as two rows.
+    """
+    spark = dump.sparkSession
+    objects = (dump.select(F.try_parse_json("body").alias("v"))
+               .where(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT")))
+    entries = (objects.lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
+               .select(F.col("key").alias("field"), "value"))
+    kind = F.regexp_extract(F.schema_of_variant("value"), r"^([A-Z]+)", 1)
+    json_type = (F.when(kind == "OBJECT", "object").when(kind == "ARRAY", "array")
+                 .when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+                 .when(kind == "VOID", "null").otherwise("number"))
+    return (entries.where(F.col("field").isNotNull())
+            .groupBy("field", json_type.alias("json_type")).agg(F.count(F.lit(1)).alias("docs")))
