@@ -21,9 +21,10 @@ def job_catalog() -> dict:
     out = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if (fn.__module__ == module.__name__ and not name.startswith(("_", "build_"))
-                    and params[:2] == ["spark", "data_dir"]):
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = [p.name for p in params[:2]] == ["spark", "data_dir"] and all(
+                p.default is not inspect.Parameter.empty for p in params[2:])
+            if fn.__module__ == module.__name__ and not name.startswith(("_", "build_")) and runnable:
                 out[name] = fn
     out["read_mart_period"] = sales.read_mart_month
     return out
