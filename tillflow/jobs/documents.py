@@ -3,21 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillflow.functions import cleanse as CL
 from tillflow.operators.load import REPLACE, UPSERT
 from tillflow.operators.relational import project_document as project, select_rename as rename
+from tillflow.operators.store import DerivedPartitions
 from tillflow.plans import documents as D
 from tillflow.sources.tables import Sources
 from tillflow.warehouse import Warehouse
 
 WINDOW = ("2024-03-01 00:00:00", "2024-04-01 00:00:00")
+KEY_BUCKETS = 16
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources(spark, data_dir).item_documents
 
 
+def _keyed(wh: Warehouse, name: str, schema) -> DerivedPartitions:
+    """A document table keyed by id and partitioned by a hash bucket of the id.
+
+    Versions of a document arrive at any time, so no date clusters a batch;
+    hashing spreads ids evenly and a load rebuilds only the buckets its ids
+    fall into.
+    """
+    bucket = (F.pmod(F.xxhash64(F.col("id")), F.lit(KEY_BUCKETS)).cast("int"), T.IntegerType())
+    return DerivedPartitions(wh.spark, wh.path(name), schema, ["id"], {"key_bucket": bucket})
+
+
 def _zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
 
@@ -78,7 +93,7 @@ def document_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     """Changed documents, latest version per id, upserted into a keyed table with nested values as JSON."""
     wh = warehouse or Warehouse.fresh(spark, "document_upsert")
     batch = D.upsert_rows(D.latest_documents(D.changed_documents(_docs(spark, data_dir), *WINDOW)), _zone(spark))
-    table = wh.table("item_documents_keyed", batch.schema, keys=["id"])
+    table = _keyed(wh, "item_documents_keyed", batch.schema)
     table.load(batch, UPSERT)
     return table.read()
 
@@ -87,6 +102,6 @@ def document_bulk_load(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Changed documents, latest version per id, loaded flat with whole-row replacement."""
     wh = warehouse or Warehouse.fresh(spark, "document_bulk_load")
     batch = D.flat_rows(D.latest_documents(D.changed_documents(_docs(spark, data_dir), *WINDOW)), _zone(spark))
-    table = wh.table("item_documents_flat", batch.schema, keys=["id"])
+    table = _keyed(wh, "item_documents_flat", batch.schema)
     table.load(batch, REPLACE)
     return table.read()
