@@ -1,6 +1,6 @@
 """Run one tillflow job from the command line, for example with spark-submit.
 
-    spark-submit -m tillflow.cli sales_daily --data /data/pos --out /exports/sales_daily
+    spark-submit --py-files tillflow.zip tillflow/cli.py sales_daily --data /data/pos --out /exports/sales_daily
 
 The job reads the source tables of ``--data``; its result is shown, or
 written as Parquet to ``--out``.  Keyword parameters go as ``--param k=v``.
