@@ -113,3 +113,20 @@ def test_partition_overwrite_touches_only_given_dates(spark):
     assert rows(t.read()) == [(1, "a", d1), (3, "c", d2)]
     t.overwrite_partitions(spark.createDataFrame([], t.schema), touched=[(d1,)])
     assert rows(t.read()) == [(3, "c", d2)]
+
+
+def test_derived_partitions_rebuild_only_touched(spark):
+    import os
+    from tillflow.operators.store import DerivedPartitions
+    from pyspark.sql import types as T
+    schema = spark.createDataFrame([], "id long, a string").schema
+    path = tempfile.mkdtemp(prefix="tillflow-derived-") + "/t"
+    bucket = (F.pmod(F.col("id"), F.lit(4)).cast("int"), T.IntegerType())
+    table = DerivedPartitions(spark, path, schema, ["id"], {"b": bucket})
+    table.load(spark.createDataFrame([(i, "x") for i in range(8)], schema), "upsert")
+    before = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("b=")}
+    table.load(spark.createDataFrame([(5, "y")], schema), "upsert")
+    after = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("b=")}
+    assert [d for d in before if before[d] != after[d]] == ["b=1"]
+    assert rows(table.read()) == [(i, "y" if i == 5 else "x") for i in range(8)]
+    assert table.read().columns == ["id", "a"]
