@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillflow.functions import cleanse as CL
 from tillflow.operators.filters import day_window, filter_by_keyset as keyset, filter_interval
@@ -150,7 +151,9 @@ def table_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "table_transfer")
     rows = transfer_cleanse(_attrs(spark, data_dir), drop=["image_hash"], casts={"is_default": "boolean"},
                             defaults={"attribute_value": "-"})
-    table = wh.table("item_attribute_copy", rows.schema, keys=KEY)
+    # partitioned by creation month, like the replica, so later daily transfers rebuild one month
+    month = (F.trunc(F.col("created_at").cast("date"), "month"), T.DateType())
+    table = DerivedPartitions(spark, wh.path("item_attribute_copy"), rows.schema, KEY, {"created_month": month})
     table.load(rows, INSERT_IGNORE)
     return table.read()
 
