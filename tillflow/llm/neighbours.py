@@ -15,32 +15,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NEIGHBOURS = "query_id long, vec_id long, score double"
-PROJECTIONS = 160
+PROJECTIONS = 128
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
 
 
-def _candidates(places: np.ndarray, order: np.ndarray, query: np.ndarray, threshold: int, enough: int) -> np.ndarray:
-    """Rows that collide with a query on at least ``threshold`` lines, once there are ``enough`` of them.
+def _candidates(places: np.ndarray, order: np.ndarray, queries: np.ndarray, threshold: int, enough: int) -> list[np.ndarray]:
+    """For each query the rows that collide with it on at least ``threshold`` lines, once there are ``enough``.
 
-    ``places`` are the sorted places on each line, ``order`` the rows they belong to.
+    ``places`` are the sorted places on each line, ``order`` the rows they belong to, and ``queries``
+    the queries' places on each line.
     """
-    n = places.shape[1]
-    hits = np.zeros(n, np.int64)
-    middle = np.array([np.searchsorted(p, q) for p, q in zip(places, query)])
-    low, high, width = middle.copy(), middle.copy(), np.ptp(places) / 16
-    while True:
-        wider = [(np.searchsorted(p, q - width), np.searchsorted(p, q + width, "right")) for p, q in zip(places, query)]
-        new = [part for rows, a, b, (c, d) in zip(order, low, high, wider) for part in (rows[c:a], rows[b:d])]
-        hits += np.bincount(np.concatenate(new), minlength=n)
-        low, high = np.array(wider).T
-        found = np.flatnonzero(hits >= threshold)
-        if len(found) >= min(enough, n):
-            return found
-        width *= 1.15
+    n, found = places.shape[1], [np.zeros(0, int)] * queries.shape[1]
+    hits, active, width = np.zeros((len(found), n), np.int32), np.arange(len(found)), places.std() / 3 + 1e-9
+    low = high = np.array([np.searchsorted(p, q) for p, q in zip(places, queries)])
+    while len(active):
+        near = queries[:, active]
+        lower = np.array([np.searchsorted(p, q - width) for p, q in zip(places, near)])
+        higher = np.array([np.searchsorted(p, q + width, "right") for p, q in zip(places, near)])
+        for k, q in enumerate(active):  # only what the wider windows add
+            new = [part for rows, a, b, c, d in zip(order, lower[:, k], low[:, k], high[:, k], higher[:, k]) for part in (rows[a:b], rows[c:d])]
+            hits[q] += np.bincount(np.concatenate(new), minlength=n)
+            found[q] = np.flatnonzero(hits[q] >= threshold)
+        more = np.array([len(found[q]) < min(enough, n) for q in active])
+        active, low, high, width = active[more], lower[:, more], higher[:, more], width * 1.2
+    return found
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
-                 projections: int = PROJECTIONS, share: float = 0.12) -> pd.DataFrame:
+                 projections: int = PROJECTIONS, share: float = 0.15) -> pd.DataFrame:
     """The ``k`` rows with the largest inner product found for each query, its own row left out.
 
     Windows widen until ``share`` of the rows (10 ``k`` at least) collide on a third of the lines.
@@ -53,8 +55,8 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     places = np.take_along_axis(placed.T, order, axis=1)
     lengths = np.sqrt(squares.max() / np.einsum("ij,ij->i", queries, queries))
     at, out = (queries * lengths[:, None]) @ lines[:-1], []
-    for query_id, query, place in zip(query_ids, queries, at):
-        found = _candidates(places, order, place, projections // 3, max(10 * k, int(share * len(ids))))
+    candidates = _candidates(places, order, at.T, projections // 3, max(10 * k, int(share * len(ids))))
+    for query_id, query, found in zip(query_ids, queries, candidates):
         found = found[ids[found] != query_id]
         scores = vectors[found] @ query
         best = np.lexsort((ids[found], -scores))[:k]
