@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Business codes with their default values.
 VALID_STATUS = "1"            # transaction status of a valid sale
@@ -40,13 +39,26 @@ def after_epoch(ts: Column) -> Column:
     return ts > F.lit(EPOCH).cast("timestamp_ntz")
 
 
+def json_object(text: Column) -> Column:
+    """The variant value of text that is one JSON object and nothing else; NULL for any other text.
+
+    The parser stops after the first value, so the text is parsed inside brackets and inside
+    braces: whatever follows the object breaks one of the two.  Single quotes, repeated keys
+    and truncated text are errors; white space around the object is not.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    value = F.try_variant_get(inside, "$[0]", "variant")
+    return F.when(alone.isNotNull() & F.schema_of_variant(value).startswith("OBJECT"), value)
+
+
 def tax_base_code(json_text: Column, key: str = "tax_base_type") -> Column:
     """Integer code under a top-level JSON key; 1 unless it is a whole number above 0.
 
     Numbers and quoted digits both count; NULL, empty or malformed text, a
     missing key, 0, negative and fractional values give 1.
     """
-    raw = F.from_json(json_text, T.MapType(T.StringType(), T.StringType()))[key]
+    raw = F.try_variant_get(json_object(json_text), f"$.{key}", "string")
     whole = raw.rlike(r"^[0-9]+(\.0+)?$")
     code = F.regexp_extract(raw, r"^([0-9]+)", 1).try_cast("long")
     return F.when(whole & (code > 0), code).otherwise(F.lit(1).cast("long"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.filters import day_window
 from tillflow.operators.load import UPSERT
+from tillflow.jobs.sales import window_dates
 from tillflow.plans import compliment as C
 from tillflow.sources.tables import Sources
 from tillflow.warehouse import Warehouse
@@ -36,7 +37,8 @@ def compliment_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, warehous
     table = wh.table("compliment")
     table.load(batch, UPSERT, unique_by_construction=True)
     ids = batch.select(C.PREFIX + "transaction_id")
-    stored = table.read()
+    first, last = window_dates(day)
+    stored = table.read().where(F.col(C.PREFIX + "date").between(F.lit(first), F.lit(last)))
     return stored.join(ids, C.PREFIX + "transaction_id", "left_semi").select(*stored.columns)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,8 @@ def export_dated(spark: SparkSession, data_dir: str, day="2023-10-01", key: str
                  replace: bool = False, base: str | None = None) -> DataFrame:
     """Write the daily tax rows of ``day`` to ``key + day + .csv`` and read them back."""
     base = base or run_folder(spark, "export_dated")
-    rows = TX.build_fact(spark, data_dir).where(F.col(X.FACT + "date") == F.lit(day).cast("date"))
+    d = dt.date.fromisoformat(str(day))
+    rows = TX.build_fact(spark, data_dir, start=f"{d} 00:00:00", end=f"{d + dt.timedelta(days=1)} 00:00:00", closed=False)
     daily = X.tax_daily(rows)
     path = E.export_dated(daily, base, key, day, "csv", replace=replace)
     return E.read_dated_csv(spark, path, X.DAILY_SCHEMA)

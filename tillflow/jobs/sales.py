@@ -132,7 +132,7 @@ def sales_daily_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY,
     """One scheduled rollup run: hourly and daily rows of ``day`` replace that date in both marts."""
     wh = warehouse or Warehouse.fresh(spark, "sales_daily_run")
     d = dt.date.fromisoformat(str(day))
-    fact = build_fact(spark, data_dir).where(F.col(S.FACT + "date") == F.lit(d))
+    fact = build_fact(spark, data_dir, start=f"{d} 00:00:00", end=f"{d + dt.timedelta(days=1)} 00:00:00", closed=False)
     hourly = _store(wh, "sales_hourly", S.sales_hourly(fact), touched=[(d,)])
     daily = S.daily_from_hourly(hourly.where(F.col(S.HOURLY + "date") == F.lit(d)))
     return _store(wh, "sales_daily", daily, touched=[(d,)]).where(F.col(S.DAILY + "date") == F.lit(d))

@@ -91,7 +91,7 @@ def tax_daily_run(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, warehouse
     """One scheduled daily tax rollup: the rows of ``day`` replace that date in the daily tax mart."""
     wh = warehouse or Warehouse.fresh(spark, "tax_daily_run")
     d = dt.date.fromisoformat(str(day))
-    fact = build_fact(spark, data_dir).where(F.col(X.FACT + "date") == F.lit(d))
+    fact = build_fact(spark, data_dir, start=f"{d} 00:00:00", end=f"{d + dt.timedelta(days=1)} 00:00:00", closed=False)
     return _store(wh, "tax_daily", X.tax_daily(fact), touched=[(d,)]).where(F.col(X.MART + "date") == F.lit(d))
 
 

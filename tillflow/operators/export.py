@@ -110,8 +110,8 @@ def export_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Non
 
 def _encoded_length(df: DataFrame, fmt: str) -> Column:
     if fmt == "csv":
-        return F.length(F.to_csv(F.struct(*df.columns), csv_options())) + 1
-    return F.length(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})) + 1
+        return F.octet_length(F.to_csv(F.struct(*df.columns), csv_options())) + 1
+    return F.octet_length(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})) + 1
 
 
 def rows_per_file(df: DataFrame, fmt: str, max_bytes: int) -> int:

@@ -29,6 +29,9 @@ from pyspark.sql import types as T
 from tillflow.operators.load import APPEND, apply_mode, check_keys
 from tillflow.sources.tables import path_exists, read_stored
 
+#: Folder value of rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -65,7 +68,7 @@ def _write(df: DataFrame, path: str, partition_cols: list[str] | None, mode: str
 
 
 def _partition_folder(path: str, cols: list[str], values: tuple) -> str:
-    parts = [f"{c}={v}" for c, v in zip(cols, values)]
+    parts = [f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(cols, values)]
     return "/".join([path.rstrip("/")] + parts)
 
 
@@ -160,9 +163,14 @@ class StoredTable:
         stage_result = self._staging("result")
         try:
             _write(result, stage_result, None)
-            self.spark.read.schema(self.schema).parquet(stage_result).write.mode("overwrite").parquet(self.path)
-        finally:
+        except Exception:
             _remove_own(self.spark, stage_result)
+            raise
+        try:
+            self.spark.read.schema(self.schema).parquet(stage_result).write.mode("overwrite").parquet(self.path)
+        except Exception as e:
+            raise RuntimeError(f"{self.path} was not fully written; its whole new content is in {stage_result}") from e
+        _remove_own(self.spark, stage_result)
 
     def _key_range(self, staged: DataFrame):
         """Min and max of a single numeric key over the batch, or None."""
@@ -189,7 +197,11 @@ class StoredTable:
             apply_mode(mode, target.where(_partition_in(cols, touched)), staged, self.keys, order), touched)
 
     def replace_partitions_from(self, rows: DataFrame, touched: list[tuple] | None = None) -> None:
-        """Overwrite the partitions present in ``rows`` (plus ``touched`` ones, emptied if absent)."""
+        """Overwrite the partitions present in ``rows`` (plus ``touched`` ones, emptied if absent).
+
+        New partitions are published before old ones are emptied.  If a load breaks off in between,
+        a moved key stands in both; running the load again finds and repairs both partitions.
+        """
         cols = self.partition_cols
         stage_result = self._staging("partitions")
         try:
@@ -236,7 +248,7 @@ def _listed_partitions(spark: SparkSession, path: str, cols: list[str], schema:
 
     def parse(col: str, text: str):
         text = unquote(text)
-        if text == "__HIVE_DEFAULT_PARTITION__":
+        if text == NULL_PARTITION:
             return None
         t = types[col]
         if isinstance(t, T.DateType):
@@ -261,12 +273,13 @@ def _partition_in(cols: list[str], values: list[tuple]) -> Column:
     if not values:
         return F.lit(False)
     if len(cols) == 1:
-        return F.col(cols[0]).isin(*[v[0] for v in values])
+        known = F.col(cols[0]).isin(*[v[0] for v in values if v[0] is not None])
+        return known | F.col(cols[0]).isNull() if (None,) in [tuple(v) for v in values] else known
     cond = F.lit(False)
     for v in values:
         term = F.lit(True)
         for c, x in zip(cols, v):
-            term = term & (F.col(c) == F.lit(x))
+            term = term & F.col(c).eqNullSafe(F.lit(x))
         cond = cond | term
     return cond
 

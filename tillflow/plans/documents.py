@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions import cleanse as CL
-from tillflow.functions.scalars import instant_to_wall
+from tillflow.functions.scalars import instant_to_wall, json_object
 from tillflow.operators.filters import filter_changed_any
 from tillflow.operators.relational import latest_per_key
 from tillflow.schemas import ITEM_DOCUMENTS, META, VARIANT
@@ -36,21 +36,32 @@ def utc(value: str) -> Column:
 def parse_dump(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a JSON-lines export into typed documents and quarantined lines.
 
-    Parsing uses a fixed schema in permissive mode with a corrupt-record
-    column: a line that is not one JSON object, or has a field of the wrong
-    JSON type, lands in quarantine with its line number and body.
+    A line that is not one JSON object, has a known field of another JSON type or an
+    unreadable time lands in quarantine with its line number and body.
     """
-    parsed = dump.select("line_no", "body", F.from_json(
+    parsed = dump.select("line_no", "body", json_object(F.col("body")).alias("v"), F.from_json(
         "body", DUMP_WIRE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("d"))
-    is_object = F.ltrim(F.col("body")).startswith("{")
-    good = F.coalesce(is_object & F.col("d").isNotNull() & F.col(f"d.{CORRUPT}").isNull(), F.lit(False))
+
+    def fits(path: str, pattern: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get("v", path, "variant"))
+        return F.coalesce(kind.rlike(f"^({pattern}|VOID)$"), F.lit(True))
+
+    def readable(field: str) -> Column:
+        text = F.col(f"d.{field}").getField("$date")
+        return text.isNull() | text.try_cast("timestamp").isNotNull()
+
+    typed = (fits("$._id['$oid']", "STRING") & fits("$.name", "STRING") & fits("$.tags", "ARRAY<(STRING|VOID)>")
+             & fits("$.meta.note", "STRING") & fits("$.variants", "((?!sku: (?!STRING|VOID)).)*")
+             & fits("$.created_at['$date']", "STRING") & fits("$.updated_at['$date']", "STRING"))
+    good = F.coalesce(F.col("v").isNotNull() & F.col("d").isNotNull() & F.col(f"d.{CORRUPT}").isNull() & typed
+                      & readable("created_at") & readable("updated_at"), F.lit(False))
     docs = parsed.where(good).select(
         "line_no",
         F.col("d._id").getField("$oid").alias("_id"),
         F.col("d.merchant_id").alias("merchant_id"), F.col("d.name").alias("name"),
         F.col("d.has_active_status").alias("has_active_status"),
-        F.col("d.created_at").getField("$date").cast("timestamp").alias("created_at"),
-        F.col("d.updated_at").getField("$date").cast("timestamp").alias("updated_at"),
+        F.col("d.created_at").getField("$date").try_cast("timestamp").alias("created_at"),
+        F.col("d.updated_at").getField("$date").try_cast("timestamp").alias("updated_at"),
         F.col("d.tags").alias("tags"), F.col("d.variants").alias("variants"), F.col("d.meta").alias("meta"))
     quarantine = parsed.where(~good).select("line_no", "body")
     return docs, quarantine
@@ -58,11 +69,15 @@ def parse_dump(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def field_census(dump: DataFrame) -> DataFrame:
     """Union of top-level fields over the lines that parse as one JSON object, with null counts."""
-    fields = F.from_json("body", T.MapType(T.StringType(), T.StringType()))
-    entries = (dump.where(F.ltrim(F.col("body")).startswith("{")).select(fields.alias("m"))
-               .where(F.col("m").isNotNull()).select(F.explode("m").alias("field", "value")))
-    return entries.groupBy("field").agg(F.count(F.lit(1)).alias("docs"),
-                                        F.count_if(F.col("value").isNull()).alias("null_docs"))
+    return _entries(dump).groupBy("field").agg(
+        F.count(F.lit(1)).alias("docs"), F.count_if(F.schema_of_variant("value") == "VOID").alias("null_docs"))
+
+
+def _entries(dump: DataFrame) -> DataFrame:
+    """``field`` and ``value`` (a variant) of each top-level field of the lines that are one JSON object."""
+    objects = dump.select(json_object(F.col("body")).alias("v")).where(F.col("v").isNotNull())
+    entries = objects.lateralJoin(dump.sparkSession.tvf.variant_explode(F.col("v").outer()))
+    return entries.where(F.col("key").isNotNull()).select(F.col("key").alias("field"), "value")
 
 
 def latest_documents(docs: DataFrame, key: str = "_id", version: str = "updated_at") -> DataFrame:
@@ -107,14 +122,9 @@ def field_type_census(dump: DataFrame) -> DataFrame:
     exploded, so a field written as text in some documents and as a number
     in others shows up as two rows.
     """
-    spark = dump.sparkSession
-    objects = (dump.select(F.try_parse_json("body").alias("v"))
-               .where(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT")))
-    entries = (objects.lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
-               .select(F.col("key").alias("field"), "value"))
     kind = F.regexp_extract(F.schema_of_variant("value"), r"^([A-Z]+)", 1)
     json_type = (F.when(kind == "OBJECT", "object").when(kind == "ARRAY", "array")
                  .when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
                  .when(kind == "VOID", "null").otherwise("number"))
-    return (entries.where(F.col("field").isNotNull())
+    return (_entries(dump)
             .groupBy("field", json_type.alias("json_type")).agg(F.count(F.lit(1)).alias("docs")))

@@ -6,9 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillflow.functions.scalars import after_epoch
+from tillflow.functions.scalars import after_epoch, json_object
 from tillflow.operators.filters import valid_sale
 
 HEADER_RULES = ["epoch_time", "bad_type_detail", "null_refund", "null_receipt", "paid_before_sale"]
@@ -16,8 +15,7 @@ HEADER_RULES = ["epoch_time", "bad_type_detail", "null_refund", "null_receipt",
 
 def is_json_object(text) -> F.Column:
     """True for text that parses as one JSON object."""
-    parsed = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    return F.ltrim(text).startswith("{") & parsed.isNotNull()
+    return json_object(text).isNotNull()
 
 
 def header_rule_breaks(header: DataFrame) -> DataFrame:

@@ -102,6 +102,17 @@ class HeaderIds:
             child = child.where(F.col(fk).between(F.lit(lo), F.lit(hi)))
         return child.join(self.ids.withColumnRenamed("id_transaction", fk), fk, "left_semi")
 
+    def restrict_by_line(self, child: DataFrame, lines: DataFrame) -> DataFrame:
+        """Rows of a line's child table that belong to ``lines``, read by the range of line ids where one is worth it."""
+        fk = "transaction_detail_id_transaction_detail"
+        ids = lines.select(F.col("id_transaction_detail").alias(fk))
+        if self.bounds is not None:
+            lo, hi = ids.agg(F.min(fk), F.max(fk)).first()
+            if lo is None:
+                return child.limit(0)
+            child = child.where(F.col(fk).between(F.lit(lo), F.lit(hi)))
+        return child.join(ids, fk, "left_semi")
+
 
 def _restrict(child: DataFrame, fk: str, ids) -> DataFrame:
     if ids is None:
@@ -123,13 +134,16 @@ def line_totals(lines: DataFrame, ids: DataFrame | None = None) -> DataFrame:
 
 def addon_cost(lines: DataFrame, addons: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Ingredient cost of add-ons per transaction (quantity x ingredient quantity x unit cost)."""
-    owner = _restrict(lines, "transactions_id_transaction", ids).select(
+    lines = _restrict(lines, "transactions_id_transaction", ids)
+    if isinstance(ids, HeaderIds):
+        addons = ids.restrict_by_line(addons, lines)
+    owner = lines.select(
         F.col("id_transaction_detail").alias("transaction_detail_id_transaction_detail"),
         F.col("transactions_id_transaction").alias("id_transaction"))
-    # narrow the factors so the triple product stays exact at decimal(38,8)
-    cost = (F.col("transaction_addon_detail_quantity").cast("decimal(10,3)")
-            * F.col("transaction_addon_detail_quantity_bahan").cast("decimal(10,3)")
-            * F.col("transaction_addon_detail_harga_modal").cast("decimal(16,2)"))
+    # in cents the price has no decimals, so the product keeps all six of the quantities
+    cents = (F.col("transaction_addon_detail_harga_modal") * 100).cast("decimal(20,0)")
+    quantity = F.col("transaction_addon_detail_quantity") * F.col("transaction_addon_detail_quantity_bahan")
+    cost = (quantity * cents).cast("decimal(30,6)") * F.lit("0.01").cast("decimal(2,2)")
     per_line = (addons.groupBy("transaction_detail_id_transaction_detail")
                 .agg(F.sum(cost).alias("cost")))
     return (per_line.join(owner, "transaction_detail_id_transaction_detail")
@@ -208,15 +222,18 @@ def _refund_aware(prefix: str) -> list[Column]:
     def f(c: str) -> Column:
         return F.col(FACT + c)
 
+    def exact(c: str) -> Column:
+        return f(c).cast("decimal(34,8)")  # leaves room for five terms without losing decimals
+
     refund = f("is_refund")
     sale = ~refund | refund.isNull()
-    cost = f("mdr") + f("hpp_product") + f("hpp_addon") + f("commission")
+    cost = exact("mdr") + exact("hpp_product") + exact("hpp_addon") + exact("commission")
     zero = F.lit(0).cast(MEASURE)
 
     def on_sale(c: Column) -> Column:
         return F.when(sale, c).otherwise(zero)
 
-    gross_value = F.when(F.coalesce(refund, F.lit(True)), f("sales_value") + cost).otherwise(f("sales_value") - cost)
+    gross_value = F.when(F.coalesce(refund, F.lit(True)), exact("sales_value") + cost).otherwise(exact("sales_value") - cost)
     commission = F.when(refund == F.lit(False), f("commission")).when(refund, -f("commission")).otherwise(zero)
     sums = {
         "sales_value": on_sale(f("sales_value")),

@@ -50,6 +50,8 @@ def select_headers(header: DataFrame, start=None, end=None, closed: bool = True)
 def line_tax(lines: DataFrame, extensions: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Per transaction: whether any line has an extension, and pair-weighted tax sums."""
     lines = _restrict(lines, "transactions_id_transaction", ids)
+    if isinstance(ids, HeaderIds):
+        extensions = ids.restrict_by_line(extensions, lines)
     ext = (extensions.groupBy(F.col("transaction_detail_id_transaction_detail").alias("id_transaction_detail"))
            .agg(F.count(F.lit(1)).alias("n_ext")))
     pairs = lines.join(ext, "id_transaction_detail", "left")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.operators.load import INSERT_IGNORE, REPLACE, UPSERT
+
 UTC_SESSION = {"mysql": "SET time_zone = '+00:00'", "postgresql": "SET TIME ZONE 'UTC'"}
 
 
@@ -19,23 +22,15 @@ def read_sql_source(spark: SparkSession, url: str, query: str, user: str | None
     With ``ensure_utc`` every connection first sets its session time zone to
     UTC, so database-side time functions agree across executors.
     """
-    reader = (spark.read.format("jdbc").option("url", url).option("query", query)
-              .option("fetchsize", str(fetchsize)))
-    if partition_column:
-        reader = (reader.option("query", None).option("dbtable", f"({query}) AS src")
-                  .option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
-                  .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions)))
-    if user is not None:
-        reader = reader.option("user", user)
-    if password is not None:
-        reader = reader.option("password", password)
-    if driver:
-        reader = reader.option("driver", driver)
-    if ensure_utc:
-        kind = url.split(":")[1] if url.startswith("jdbc:") else ""
-        if kind in UTC_SESSION:
-            reader = reader.option("sessionInitStatement", UTC_SESSION[kind])
-    return reader.load()
+    options = {"url": url, "fetchsize": str(fetchsize), "user": user, "password": password, "driver": driver}
+    if partition_column:  # Spark splits a table expression, not a query
+        options |= {"dbtable": f"({query}) AS src", "partitionColumn": partition_column, "lowerBound": str(lower_bound),
+                    "upperBound": str(upper_bound), "numPartitions": str(num_partitions)}
+    else:
+        options["query"] = query
+    if ensure_utc and url.startswith("jdbc:"):
+        options["sessionInitStatement"] = UTC_SESSION.get(url.split(":")[1])
+    return spark.read.format("jdbc").options(**{k: v for k, v in options.items() if v is not None}).load()
 
 
 @contextmanager
@@ -76,33 +71,53 @@ def run_parameterized_sql(spark: SparkSession, statements: str | list[str], para
     return result
 
 
+def merge_statements(target: str, stage: str, columns: list[str], keys: list[str], mode: str = INSERT_IGNORE,
+                     dialect: str = "postgresql") -> list[str]:
+    """Statements that merge a staging table into ``target``, which has a unique index on ``keys``.
+
+    ``ignore`` keeps rows whose key exists, ``upsert`` gives them the supplied columns, and ``replace``
+    the whole new row, so that columns the batch lacks fall back to their default.
+    """
+    if mode not in (INSERT_IGNORE, UPSERT, REPLACE) or dialect not in UTC_SESSION:
+        raise ValueError(f"cannot merge with mode {mode!r} into {dialect!r}")
+    names, others = ", ".join(columns), [c for c in columns if c not in keys]
+    insert = f"INTO {target} ({names}) SELECT {names} FROM {stage}"
+    same = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    if dialect == "mysql":
+        changes = ", ".join(f"{c} = VALUES({c})" for c in others)
+        update = [f"INSERT {insert} ON DUPLICATE KEY UPDATE {changes}"] if others else [f"INSERT IGNORE {insert}"]
+        return {INSERT_IGNORE: [f"INSERT IGNORE {insert}"], UPSERT: update, REPLACE: [f"REPLACE {insert}"]}[mode]
+    conflict = f"INSERT {insert} ON CONFLICT ({', '.join(keys)}) DO "
+    changes = "UPDATE SET " + ", ".join(f"{c} = EXCLUDED.{c}" for c in others) if others else "NOTHING"
+    return {INSERT_IGNORE: [conflict + "NOTHING"], UPSERT: [conflict + changes],
+            REPLACE: [f"DELETE FROM {target} t USING {stage} s WHERE {same}", f"INSERT {insert}"]}[mode]
+
+
 def load_sql_staged(df: DataFrame, url: str, target: str, keys: list[str], user: str | None = None,
                     password: str | None = None, dialect: str = "postgresql", batchsize: int = 10000,
-                    driver: str | None = None) -> None:
-    """Bulk-load a batch into a staging table in parallel, merge it into ``target`` in one statement, drop it.
+                    driver: str | None = None, mode: str = INSERT_IGNORE) -> None:
+    """Bulk-load a batch into a staging table in parallel, merge it into ``target`` in one transaction, drop it.
 
-    Existing target rows win (insert-ignore), as in the daily mart loads.
     The merge runs inside the database, so no rows pass through the Spark
-    driver; only the statement text does.
+    driver; only the statement text does.  The staging table goes even if the load fails.
     """
-    import uuid
     stage = f"{target}_stage_{uuid.uuid4().hex[:12]}"
+    merge = merge_statements(target, stage, df.columns, keys, mode, dialect)
     props = {k: v for k, v in {"user": user, "password": password, "driver": driver}.items() if v}
-    df.write.mode("errorifexists").option("batchsize", str(batchsize)).jdbc(url, stage, properties=props)
-    cols = ", ".join(df.columns)
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    if dialect == "postgresql":
-        merge = (f"INSERT INTO {target} ({cols}) SELECT {cols} FROM {stage} "
-                 f"ON CONFLICT ({', '.join(keys)}) DO NOTHING")
-    else:
-        merge = (f"INSERT INTO {target} ({cols}) SELECT {cols} FROM {stage} s "
-                 f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {on})")
     jvm = df.sparkSession.sparkContext._jvm
     conn = jvm.java.sql.DriverManager.getConnection(url, user, password) if user else \
         jvm.java.sql.DriverManager.getConnection(url)
     try:
-        st = conn.createStatement()
-        st.executeUpdate(merge)
-        st.executeUpdate(f"DROP TABLE {stage}")
+        df.write.mode("errorifexists").option("batchsize", str(batchsize)).jdbc(url, stage, properties=props)
+        conn.setAutoCommit(False)
+        for text in merge:
+            conn.createStatement().executeUpdate(text)
+        conn.commit()
+    except Exception:
+        if not conn.getAutoCommit():
+            conn.rollback()
+        raise
     finally:
+        conn.setAutoCommit(True)
+        conn.createStatement().executeUpdate(f"DROP TABLE IF EXISTS {stage}")
         conn.close()

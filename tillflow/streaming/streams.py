@@ -55,6 +55,11 @@ def with_bucket(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
     return df.withColumn("key_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
+def newest_headers(batch: DataFrame) -> DataFrame:
+    """The last written version of each transaction in a batch; a live feed may deliver several."""
+    return latest_per_key(batch, ["id_transaction"], [F.col("updatedate")])
+
+
 def stream_sales_fact(spark: SparkSession, landing: str, data_dir: str, wh: Warehouse, checkpoint: str,
                       files_per_batch: int = 1, rollup: bool = False) -> None:
     """Upsert the facts of arriving headers; with ``rollup`` also rewrite the touched mart dates."""
@@ -63,7 +68,7 @@ def stream_sales_fact(spark: SparkSession, landing: str, data_dir: str, wh: Ware
     commissions, payments = src.transaction_commission, src.transaction_has_payment_method
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        fact = S.sales_fact(batch, lines, addons, commissions, payments, restrict=True)
+        fact = S.sales_fact(newest_headers(batch), lines, addons, commissions, payments, restrict=True)
         table = wh.table("sales_fact")
         table.load(fact, UPSERT, unique_by_construction=True)
         if rollup and table.last_touched:
@@ -88,7 +93,7 @@ def stream_tax_daily(spark: SparkSession, landing: str, data_dir: str, wh: Wareh
     lines, extensions = src.transaction_detail, src.transaction_detail_extend
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        fact = X.tax_fact(batch, lines, extensions, restrict=True)
+        fact = X.tax_fact(newest_headers(batch), lines, extensions, restrict=True)
         table = wh.table("tax_fact")
         table.load(fact, UPSERT, unique_by_construction=True)
         if table.last_touched:
@@ -105,7 +110,7 @@ def stream_compliment(spark: SparkSession, landing: str, data_dir: str, wh: Ware
     promos = Sources(spark, data_dir).transaction_has_promo
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        wh.table("compliment").load(C.compliment_fact(batch, promos, restrict=True), UPSERT,
+        wh.table("compliment").load(C.compliment_fact(newest_headers(batch), promos, restrict=True), UPSERT,
                                     unique_by_construction=True)
 
     run_until_caught_up(read_landing(spark, landing, POS_TRANSACTION, files_per_batch), apply, checkpoint)
