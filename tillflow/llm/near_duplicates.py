@@ -24,8 +24,8 @@ from tillflow.llm.storage import WorkFolder
 
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
-#: Documents of a bucket that are compared with all others in one round.
-STARS = 4
+#: Documents of a bucket that are compared with all others in the first round, and how that number grows.
+STARS, GROWTH = 4, 8
 SKETCH = "doc_id long, n_shingles long, digest binary, bands array<long>"
 SHINGLES = "node long, shingles array<long>"
 
@@ -134,7 +134,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
     nodes = pending.select(F.col("node").alias("doc_id")).distinct()
     sets = work.store(docs.join(nodes, "doc_id", "left_semi").mapInArrow(_shingle_sets, SHINGLES))
 
-    links, groups, tested = None, None, None
+    links, groups, tested, stars = None, None, None, STARS
     while True:
         placed = pending.withColumn("group", F.col("node")) if groups is None else pending.join(
             groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -142,7 +142,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
         spread = by_group.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "group")).alias("main")).where(
             F.col("size") > F.col("main.n")).select("bucket", (F.col("size") - F.col("main.n")).alias("others"), F.col("main.group").alias("main"))
         others = placed.join(spread, "bucket").where(F.col("group") != F.col("main"))
-        star = F.when(F.col("others") <= STARS, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(STARS)))
+        star = F.when(F.col("others") <= stars, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(stars)))
         centres = work.store(others.groupBy("bucket", star.alias("star")).agg(
             F.min(F.struct("node", "n", "group")).alias("centre"), F.first("others").alias("others")).drop("star"))
         pairs = placed.join(centres, "bucket").where(
@@ -151,13 +151,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
         edges = work.store(edges if tested is None else edges.join(tested, ["a", "b"], "left_anti"))
         tested = edges if tested is None else tested.union(edges)
         found = work.store(_links(edges, sets, percent))
-        links = found if links is None else links.union(found)
-        groups = components(work, links)
-        open_buckets = centres.where(F.col("others") > STARS)
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = components(work, links)
+        open_buckets = centres.where(F.col("others") > stars)
         if open_buckets.isEmpty():
             break
         spent = open_buckets.select("bucket", F.col("centre.node").alias("node"))
         pending = work.store(pending.join(open_buckets.select("bucket").distinct(), "bucket").join(spent, ["bucket", "node"], "left_anti"))
+        stars *= GROWTH
 
     components_of = classes.join(groups, "node", "left").select("digest", F.coalesce("group", "node").alias("component_id"))
     linked = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
