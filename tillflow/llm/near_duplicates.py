@@ -134,7 +134,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
     nodes = pending.select(F.col("node").alias("doc_id")).distinct()
     sets = work.store(docs.join(nodes, "doc_id", "left_semi").mapInArrow(_shingle_sets, SHINGLES))
 
-    links, groups, tested, stars = None, None, None, STARS
+    groups, tested, stars = None, None, STARS
     while True:
         placed = pending.withColumn("group", F.col("node")) if groups is None else pending.join(
             groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -151,9 +151,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
         edges = work.store(edges if tested is None else edges.join(tested, ["a", "b"], "left_anti"))
         tested = edges if tested is None else tested.union(edges)
         found = work.store(_links(edges, sets, percent))
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            groups = components(work, links)
+        if groups is None:
+            groups = components(work, found)
+        elif not found.isEmpty():
+            groups = components(work, found.union(groups.select(F.col("node").alias("a"), F.col("group").alias("b"))))
         open_buckets = centres.where(F.col("others") > stars)
         if open_buckets.isEmpty():
             break
