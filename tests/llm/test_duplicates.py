@@ -3,6 +3,7 @@
 import re
 
 from tests.llm.corpus import frame, rows, words
+from tillflow.llm import near_duplicates as near_duplicates_module
 from tillflow.llm.line_chunks import remove_repeated_chunks
 from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.passages import remove_passages, repeated_passages
@@ -39,6 +40,22 @@ def test_groups_match_brute_force(spark):
     assert found == brute_components(data)
 
 
+def test_links_that_no_centre_has_are_found_in_blocks(spark, monkeypatch):
+    import random
+    monkeypatch.setattr(near_duplicates_module, "STARS", 1)
+    monkeypatch.setattr(near_duplicates_module, "SMALL", 2)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_DOCUMENTS", 7)
+    rng = random.Random(8)
+    chain, data = words(rng, 80).split(), []
+    for i in range(40):  # each text differs from the one before in a word or five, so that groups are chains
+        for k in rng.sample(range(80), 5 if i % 8 == 0 else 1):
+            chain[k] = words(rng, 1)
+        data.append((i * 7 % 40, " ".join(chain)))
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
+             for r in near_duplicates(spark, frame(spark, [(i, t, "x", "s", 0) for i, t in data])).collect()}
+    assert found == brute_components(data)
+
+
 def test_no_documents_and_null_ids(spark):
     assert near_duplicates(spark, frame(spark, [])).count() == 0
     docs = frame(spark, [(None, "a b c", "", "", 5), (1, "a b c", "", "", 5)])

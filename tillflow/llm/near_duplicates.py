@@ -4,9 +4,10 @@ One hash of each shingle serves all places of a signature: the range of hashes i
 cut into bins and each bin keeps its smallest hash; an empty bin borrows from a
 full one in an order of its own (optimal densification).  Documents that agree on a
 band of the signature share a bucket.  In each bucket a few documents are compared
-with all others, first the smallest id, which is most often the original.  Buckets that
-still hold documents of different groups go through further rounds with other
-centres, so no link between documents of one bucket is lost.
+with all others, among them the smallest id, which is most often the original.  Where a
+bucket still holds several groups afterwards, all documents outside its largest group are
+compared with the bucket in blocks, which return nothing but links.  So no link between
+documents of one bucket is lost, and candidate pairs never grow with the square of a bucket.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import components
@@ -24,8 +25,10 @@ from tillflow.llm.storage import WorkFolder
 
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
-#: Documents of a bucket that are compared with all others in the first round, and how that number grows.
-STARS, GROWTH = 4, 8
+#: Documents of a bucket that are compared with all others; in buckets up to SMALL documents, each is.
+STARS, SMALL = 4, 8
+#: A block of a bucket has about so many documents and shingles at most.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1_000, 2_000_000
 SKETCH = "doc_id long, n_shingles long, digest binary, bands array<long>"
 SHINGLES = "node long, shingles array<long>"
 
@@ -114,6 +117,55 @@ def _links(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b").distinct()
 
 
+def _block_links(block: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) from the rows that ask to the others: for each asking row, one link to each other group."""
+    asks, node, group = (block[c].to_numpy() for c in ("asks", "node", "group"))
+    sets = block["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy(zero_copy_only=False)
+    codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    owners = np.repeat(np.arange(len(node)), sizes)
+    answers = ~asks[owners]
+    holders = owners[answers][np.argsort(codes[answers], kind="stable")]
+    ends = np.cumsum(np.bincount(codes[answers], minlength=codes.max(initial=0) + 1))
+    starts, last = np.append(0, ends[:-1]), np.cumsum(sizes)
+    links = []
+    for i in np.flatnonzero(asks):
+        own = codes[last[i] - sizes[i]:last[i]]
+        counts = ends[own] - starts[own]
+        places = np.repeat(starts[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(holders[places], minlength=len(node))
+        near = np.flatnonzero((100 * shared >= percent * (sizes + sizes[i] - shared)) & ~asks & (group != group[i]))
+        links += [(node[i], node[j]) for j in near[np.unique(group[near], return_index=True)[1]]]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents that share a bucket of ``members`` but no group of ``groups`` yet."""
+    placed = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    by_group = placed.groupBy("bucket", "group").agg(F.count("*").alias("rows"), F.sum("n").alias("n"))
+    totals = by_group.groupBy("bucket").agg(
+        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.max(F.struct("rows", "n", "group")).alias("main"))
+
+    def blocks(rows: Column, n: Column) -> Column:
+        return F.ceil(F.greatest(rows / BLOCK_DOCUMENTS, n / BLOCK_SHINGLES)).cast("long")
+
+    mixed = totals.where(F.col("rows") > F.col("main.rows")).select(
+        "bucket", F.col("main.group").alias("main"), blocks(F.col("rows"), F.col("n")).alias("answering"),
+        blocks(F.col("rows") - F.col("main.rows"), F.col("n") - F.col("main.n")).alias("asking"))
+    placed = placed.join(mixed, "bucket")
+
+    def dealt(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        """Each row in one block of its own side, once for every block of the other."""
+        return rows.select("bucket", "node", "group", F.lit(asks).alias("asks"), F.pmod(F.xxhash64("node"), F.col(own)).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+
+    sides = dealt(placed.where("group != main"), True, "asking", "answering").unionByName(
+        dealt(placed, False, "answering", "asking"))
+    return sides.join(sets, "node").groupBy("bucket", "asking", "answering").applyInArrow(
+        lambda block: _block_links(block, percent), "a long, b long").distinct()
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -129,38 +181,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
     classes = work.store(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
     members = classes.select("node", "n", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    pending = work.store(members.join(shared, "bucket"))
-    nodes = pending.select(F.col("node").alias("doc_id")).distinct()
-    sets = work.store(docs.join(nodes, "doc_id", "left_semi").mapInArrow(_shingle_sets, SHINGLES))
-
-    groups, tested, stars = None, None, STARS
-    while True:
-        placed = pending.withColumn("group", F.col("node")) if groups is None else pending.join(
-            groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        by_group = placed.groupBy("bucket", "group").agg(F.count("*").alias("n"))
-        spread = by_group.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "group")).alias("main")).where(
-            F.col("size") > F.col("main.n")).select("bucket", (F.col("size") - F.col("main.n")).alias("others"), F.col("main.group").alias("main"))
-        others = placed.join(spread, "bucket").where(F.col("group") != F.col("main"))
-        star = F.when(F.col("others") <= stars, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(stars)))
-        centres = work.store(others.groupBy("bucket", star.alias("star")).agg(
-            F.min(F.struct("node", "n", "group")).alias("centre"), F.first("others").alias("others")).drop("star"))
-        pairs = placed.join(centres, "bucket").where(
-            (F.col("group") != F.col("centre.group")) & (100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n")))
-        edges = pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
-        edges = work.store(edges if tested is None else edges.join(tested, ["a", "b"], "left_anti"))
-        tested = edges if tested is None else tested.union(edges)
-        found = work.store(_links(edges, sets, percent))
-        if groups is None:
-            groups = components(work, found)
-        elif not found.isEmpty():
-            groups = components(work, found.union(groups.select(F.col("node").alias("a"), F.col("group").alias("b"))))
-        open_buckets = centres.where(F.col("others") > stars)
-        if open_buckets.isEmpty():
-            break
-        spent = open_buckets.select("bucket", F.col("centre.node").alias("node"))
-        pending = work.store(pending.join(open_buckets.select("bucket").distinct(), "bucket").join(spent, ["bucket", "node"], "left_anti"))
-        stars *= GROWTH
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = work.store(members.join(shared, "bucket"))
+    sets = work.store(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                      .mapInArrow(_shingle_sets, SHINGLES))
+
+    star = F.when(F.col("size") <= SMALL, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(STARS)))
+    centres = members.groupBy("bucket", star.alias("star")).agg(F.min(F.struct("node", "n")).alias("centre"))
+    edges = members.join(centres, "bucket").where(
+        (F.col("node") != F.col("centre.node")) & (100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n"))
+    ).select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+    groups = components(work, _links(edges, sets, percent))
+    more = work.store(_links_between_groups(members.where(F.col("size") > SMALL), groups, sets, percent))
+    if not more.isEmpty():
+        groups = components(work, more.union(groups.select(F.col("node").alias("a"), F.col("group").alias("b"))))
 
     components_of = classes.join(groups, "node", "left").select("digest", F.coalesce("group", "node").alias("component_id"))
     linked = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
