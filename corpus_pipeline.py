@@ -29,8 +29,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    dropped = near_duplicates(spark, docs).where("not kept").select("doc_id").distinct()
+    """One document of each group of near duplicates, which share most of their runs of five words."""
+    dropped = near_duplicates(spark, docs, width=5).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -56,6 +56,18 @@ def test_links_that_no_centre_has_are_found_in_blocks(spark, monkeypatch):
     assert found == brute_components(data)
 
 
+def test_wider_shingles_part_texts_that_word_pairs_link(spark):
+    import random
+
+    import corpus_pipeline
+    text = words(random.Random(9), 200).split()
+    other = [w + "x" if i % 20 == 10 else w for i, w in enumerate(text)]  # 10 changed words: 0.82 at two words, 0.6 at five
+    docs = frame(spark, [(i, " ".join(t), "x", "s", 0) for i, t in enumerate((text, other, text))])
+    assert [r.doc_id for r in near_duplicates(spark, docs).where("kept").collect()] == [0]
+    assert {r.doc_id for r in near_duplicates(spark, docs, width=5).where("kept").collect()} == {0, 1}
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {0, 1}
+
+
 def test_no_documents_and_null_ids(spark):
     assert near_duplicates(spark, frame(spark, [])).count() == 0
     docs = frame(spark, [(None, "a b c", "", "", 5), (1, "a b c", "", "", 5)])

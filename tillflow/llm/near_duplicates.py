@@ -88,11 +88,11 @@ def band_hashes(hashes: np.ndarray) -> np.ndarray:
     return _mix(mixed + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, digests, bands = [], [], []
         for text in batch["text"]:
-            hashes = shingle_hashes(text.as_py())
+            hashes = shingle_hashes(text.as_py(), width)
             counts.append(len(hashes))
             digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
             bands.append(band_hashes(hashes) if len(hashes) else None)
@@ -101,11 +101,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "digest", "bands"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
-            sets = [shingle_hashes(t.as_py()).view(np.int64) for t in part["text"]]
+            sets = [shingle_hashes(t.as_py(), width).view(np.int64) for t in part["text"]]
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
@@ -166,10 +166,10 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame
         lambda block: _block_links(block, percent), "a long, b long").distinct()
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80, width: int = 2) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Documents are linked when their sets of two-word shingles have a similarity of at least
+    Documents are linked when their sets of shingles of ``width`` words have a similarity of at least
     ``percent`` / 100, and components follow links.  ``component_id`` is the smallest ``doc_id`` of
     the component, which alone is kept.  Null and empty texts are linked with nothing; rows with a
     null ``doc_id`` are kept with a null component; rows that share a ``doc_id`` count as one
@@ -177,14 +177,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
     """
     work = WorkFolder(spark, "near_duplicates")
     docs = docs.select("doc_id", "text")
-    sketches = work.store(docs.mapInArrow(_sketches, SKETCH))
+    sketches = work.store(docs.mapInArrow(lambda batches: _sketches(batches, width), SKETCH))
     classes = work.store(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
     members = classes.select("node", "n", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = work.store(members.join(shared, "bucket"))
     sets = work.store(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                      .mapInArrow(_shingle_sets, SHINGLES))
+                      .mapInArrow(lambda batches: _shingle_sets(batches, width), SHINGLES))
 
     star = F.when(F.col("size") <= SMALL, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(STARS)))
     centres = members.groupBy("bucket", star.alias("star")).agg(F.min(F.struct("node", "n")).alias("centre"))
