@@ -90,6 +90,27 @@ def test_repeated_line_blocks_are_cut_after_their_first_place(spark):
     assert remove_repeated_chunks(spark, frame(spark, [])).count() == 0
 
 
+def test_short_repeated_blocks_go_whole_and_single_lines_stay(spark):
+    import random
+    rng = random.Random(10)
+    pool = [words(rng, 3) for _ in range(60)] + [""]
+    texts = []
+    for _ in range(80):
+        starts = [rng.randrange(58) for _ in range(4)]
+        texts.append("\n".join(line for k in starts for line in [words(rng, 3), *pool[k:k + rng.randint(1, 3)]]))
+    texts += [texts[3], "a\n\nb", "c\n\nb", "x\nx\nx", "d\n\n\ne"]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            gone |= {k, k + 1} if pair in seen else set()
+            seen |= {pair} - {("", "")}
+        expected[i] = ("\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone))
+    found = remove_repeated_chunks(spark, frame(spark, [(i, t, "x", "s", 0) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == expected
+    assert expected[80] == ("", len(texts[3].split("\n")))
+
+
 def test_passages_are_found_inside_other_lines(spark):
     import random
     rng = random.Random(5)

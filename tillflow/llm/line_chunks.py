@@ -1,8 +1,7 @@
 """Remove blocks of lines that occur elsewhere in the corpus, with DataFrame functions only.
 
-Texts are cut into chunks after lines where a rolling hash of the last two lines
-falls on a chosen value.  The cuts depend on the lines nearby alone, so a shared
-block is cut alike wherever it stands.
+Texts are compared by pairs of neighbouring lines.  A shared block of two or more
+lines is a run of shared pairs, so it is found whole, wherever it starts and ends.
 """
 
 from __future__ import annotations
@@ -12,52 +11,49 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.storage import WorkFolder
 
-#: One line in so many ends a chunk, on average.
-LINES_PER_CHUNK = 4
 
+def line_pairs(text: Column) -> Column:
+    """Each line of a text with the one after it, as structs of ``a`` and ``b``."""
+    def pairs(lines: Column) -> Column:
+        n = F.size(lines) - 1
+        return F.zip_with(F.slice(lines, 1, n), F.slice(lines, 2, n), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
 
-def line_chunks(text: Column, lines_per_chunk: int = LINES_PER_CHUNK) -> Column:
-    """The chunks of a text, as arrays of lines; joined by line breaks they give the text."""
-    def cut(lines: Column) -> Column:
-        rolling = lambda k: F.xxhash64(F.get(lines, k - 1), F.get(lines, F.greatest(k - 2, F.lit(0))))
-        ends = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda k: (F.pmod(rolling(k), F.lit(lines_per_chunk)) == 0) | (k == F.size(lines)))
-        pieces = lambda e: F.transform(e, lambda end, i: F.slice(
-            lines, F.when(i == 0, 1).otherwise(F.get(e, F.greatest(i - 1, F.lit(0))) + 1),
-            end - F.when(i == 0, 0).otherwise(F.get(e, F.greatest(i - 1, F.lit(0))))))
-        return F.transform(F.array(ends), pieces)[0]
+    return F.transform(F.array(F.split(text, "\n")), pairs)[0]
 
-    return F.transform(F.array(F.split(text, "\n")), cut)[0]
 
+def remove_repeated_chunks(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """All rows with repeated blocks of two or more lines cut from ``text``, and ``removed_lines``.
 
-def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """All rows with repeated chunks of two or more lines cut from ``text``, and ``removed_lines``.
-
-    The chunk stays where it comes first by ``doc_id`` (nulls first) and place.  Chunks are found by hash and compared byte by
-    byte before one is removed.  Null and empty texts stay as they are; a text that is wholly repeated
+    A line goes if it and a neighbour stand in the same order at an earlier place, by ``doc_id`` (nulls first) and line; so
+    each line stays where it comes first.  Pairs are found by hash and compared byte by byte before one is removed.  Two
+    empty lines are no pair.  Null and empty texts stay as they are; a text with nothing but empty lines left
     becomes empty.  Rows alike in ``doc_id`` and ``text`` are treated alike.  A column named ``removed_lines`` is replaced;
     others are kept.
     """
-    work = WorkFolder(spark, "line_chunks")
+    work = WorkFolder(spark, "line_blocks")
     docs = docs.drop("removed_lines")
     key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
-    chunks = docs.where(F.instr("text", "\n") > 0).select(key.alias("row"), F.posexplode(line_chunks(F.col("text"), lines_per_chunk)).alias("at", "lines"))
-    chunks = chunks.where((F.size("lines") > 1) & (F.length(F.array_join("lines", "")) > 0))
-    place = F.struct("row", "at")
-    seen = chunks.select(F.xxhash64("lines").alias("hash"), place.alias("place"))
-    repeated = seen.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last").drop("last")
-    found = work.store(chunks.select(F.xxhash64("lines").alias("hash"), place.alias("place"), "lines").join(repeated, "hash"))
-    originals = found.where("place = first").select("hash", F.col("lines").alias("original")).dropDuplicates(["hash"])
-    copies = found.where("place != first").join(originals, "hash").where("lines = original")
-    removed = copies.groupBy(F.col("place.row").alias("row")).agg(F.collect_set("place.at").alias("chunks"))
-    removed = removed.select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"), F.col("chunks").alias("_chunks"))
+    pairs = docs.where(F.instr("text", "\n") > 0).select(key.alias("row"), F.posexplode(line_pairs(F.col("text"))).alias("at", "pair"))
+    pairs = pairs.where("pair.a != '' or pair.b != ''").select(
+        F.xxhash64("pair.a", "pair.b").alias("hash"), F.struct("row", "at").alias("place"), "pair")
+    repeated = pairs.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last").drop("last")
+    found = work.store(pairs.join(repeated, "hash"))
+    originals = found.where("place = first").select("hash", F.col("pair").alias("original")).dropDuplicates(["hash"])
+    copies = found.where("place != first").join(originals, "hash").where("pair = original")
+    removed = copies.groupBy(F.col("place.row").alias("row")).agg(F.collect_set("place.at").alias("starts"))
+    removed = removed.select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"), F.col("starts").alias("_starts"))
     marked = docs.join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    own = F.when(F.col("_chunks").isNotNull(), line_chunks(F.col("text"), lines_per_chunk))
-    marked = marked.withColumn("_own", own)
-    left = F.filter("_own", lambda _, i: ~F.array_contains("_chunks", i))
-    gone = F.size(F.flatten("_own")) - F.size(F.flatten(left))
-    text = F.when(F.col("_own").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(left), "\n"))
+
+    def rest(lines: Column) -> Column:
+        gone = F.concat("_starts", F.transform("_starts", lambda i: i + 1))
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i))
+
+    lines = F.split("text", "\n")
+    left = F.when(F.col("_starts").isNotNull(), F.transform(F.array(lines), rest)[0])
+    marked = marked.withColumn("_left", F.when(F.array_join(left, "") == "", F.array().cast("array<string>")).otherwise(left))
+    text = F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n"))
     return marked.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                         F.when(F.col("_own").isNull(), 0).otherwise(gone).alias("removed_lines"))
+                         F.when(F.col("_left").isNull(), 0).otherwise(F.size(lines) - F.size("_left")).alias("removed_lines"))
 
 
 def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
