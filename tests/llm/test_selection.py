@@ -51,6 +51,14 @@ def test_toxicity_chain_finds_held_out_documents(spark):
     assert score_toxicity(spark, docs, labels.limit(0), ["toxic"]).where("toxic").count() == 0
 
 
+def test_toxicity_is_found_in_unseen_forms_of_a_word(spark):
+    rng = random.Random(11)  # "schlimm" and made-up endings stand for abuse in these made-up texts
+    texts = [words(rng, 40) + (f" schlimm{words(rng, 1)} " if i % 4 == 0 else " ") + words(rng, 10) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    found = score_toxicity(spark, frame(spark, [(i, t, "", "", 0) for i, t in enumerate(texts)]), labels, ["toxic"])
+    assert {r.doc_id for r in found.where("toxic").collect()} == set(range(0, 400, 4))
+
+
 def test_every_prefix_of_the_mix_is_within_one_block_of_its_target(spark):
     weights = {"a": 5.0, "b": 2.5, "c": 1.0, None: 0.5}
     shares = whole_shares(weights, 97)
