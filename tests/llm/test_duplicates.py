@@ -122,3 +122,30 @@ def test_passages_are_found_inside_other_lines(spark):
     assert (one.doc_id, one.first_doc_id, one.words, texts[2][one.start:one.end].strip()) == (2, 0, 72, passage)
     kept = {r.doc_id: r.text for r in remove_passages(docs, found).collect()}
     assert kept == dict(enumerate(texts)) | {2: texts[2][:one.start] + texts[2][one.end:]}
+
+
+def test_passages_are_found_from_their_first_word_to_their_last(spark):
+    import random
+    rng = random.Random(12)
+    pool = words(rng, 400).split()
+    texts = [words(rng, 30) + ".\n" + words(rng, 5) + " " + " ".join(pool[100:160]) + " " + words(rng, 30)]  # one long sentence
+    for _ in range(60):
+        parts = [pool[(k := rng.randrange(340)):k + rng.randint(15, 50)] for _ in range(3)]
+        texts.append(" ".join(" ".join(p) + rng.choice([" ", ". ", "\n"]) + words(rng, 4) for p in parts))
+    texts += ["É\u3000".join(pool[:60]), "é ".join(pool[:60]).upper(), "ab " * 90, None, " \n"]
+    seen, expected = {}, set()
+    for i, text in enumerate(texts):
+        spans = [m.span() for m in re.finditer(r"[^\s.!?]+[.!?]*|[.!?]+", text or "")]
+        own, last = [text[a:b].lower() for a, b in spans], None
+        for k in range(len(own) - 24):
+            first = seen.setdefault(tuple(own[k:k + 25]), (i, k))
+            if first[0] != i or k - first[1] >= 25:
+                if last and k - last[1] <= 25:
+                    last[1:] = k, min(last[2], first[0])
+                else:
+                    expected |= {(i, spans[last[0]][0], spans[last[1] + 24][1], last[1] - last[0] + 25, last[2])} if last else set()
+                    last = [k, k, first[0]]
+        expected |= {(i, spans[last[0]][0], spans[last[1] + 24][1], last[1] - last[0] + 25, last[2])} if last else set()
+    found = repeated_passages(spark, frame(spark, [(i, t, "x", "s", 0) for i, t in enumerate(texts)])).collect()
+    assert {(r.doc_id, r.start, r.end, r.words, r.first_doc_id) for r in found} == expected and len(found) == len(expected) > 30
+    assert repeated_passages(spark, frame(spark, [])).count() == 0

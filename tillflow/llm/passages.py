@@ -1,58 +1,121 @@
-"""Find passages that occur earlier in the corpus, by hashes of their lines' sentences."""
+"""Find passages that occur earlier in the corpus, by hashes of all their runs of words.
+
+A passage of the least length holds a sampled shorter run, chosen by the words around it
+alone (winnowing).  Only where such a run repeats are all runs of the least length compared,
+so passages are found from their first word to their last, wherever they stand.
+"""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillflow.llm.near_duplicates import _BASE, _BASE_INVERSE, _mix, _powers
 from tillflow.llm.storage import WorkFolder
 
-#: Lines are cut after sentences, so that a passage is found inside other lines, too.
-UNIT = re.compile(r"[^\n.!?]+[.!?]*")
 LEAST_WORDS = 25
-UNITS = "doc_id long, unit int, start int, end int, words int, digest binary"
+SAMPLES = "doc_id long, at int, hash long"
+RUNS = "doc_id long, at int, start int, end int, hash long, check int"
+
+_WHITE = np.zeros(0x3002, bool)
+_WHITE[[i for i in range(0x3001) if chr(i).isspace()]] = True
+_STOP = np.zeros(0x3002, bool)
+_STOP[[ord(c) for c in ".!?"]] = True
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words in a text's code points; they end at white space and after full stops, ! and ?."""
+    kinds = np.minimum(codes, 0x3001)
+    inside, stop = np.concatenate(([False], ~_WHITE[kinds], [False])), np.concatenate(([False], _STOP[kinds], [False]))
+    cut = stop[:-1] & ~stop[1:]
+    return np.flatnonzero(inside[1:] & (~inside[:-1] | cut)), np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+
+
+def _hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the values from each start to its end."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * _powers(_BASE, len(values))[:-1], dtype=np.uint64)))
+    return _mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(values))[starts])
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A hash of each word, in lower case."""
+    codes = _codes(text.lower())
+    return _hashes(_mix(codes.astype(np.uint64) + np.uint64(1)), *word_spans(codes))
 
 
-def text_units(text: str | None) -> list[tuple[int, int, int, int, bytes]]:
-    """(number, start, end, words, digest) of each unit with a word; case and white space don't count."""
-    out = []
-    for m in UNIT.finditer(text or ""):
-        if words := m.group().lower().split():
-            out.append((len(out), m.start(), m.end(), len(words), xxhash.xxh3_128_digest(" ".join(words).encode())))
-    return out
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    starts = np.arange(len(words) - width + 1)
+    return _hashes(words, starts, starts + width)
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
-    names = [x.split()[0] for x in UNITS.split(", ")]
-    for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.slice(at, 500)
-            rows = [(i, *u) for i, t in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()) for u in text_units(t)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, kinds)], names)
+def _table(parts: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows from parts, each a doc_id and arrays of one length."""
+    kinds = {"long": np.int64, "int": np.int32}
+    fields = [f.split() for f in schema.split(", ")]
+    ids = np.repeat(np.array([p[0] for p in parts], np.int64), [len(p[1]) for p in parts])
+    rest = [np.concatenate([np.zeros(0, kinds[k]), *(p[i].astype(kinds[k]) for p in parts)]) for i, (_, k) in enumerate(fields[1:], 1)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, *rest)], [name for name, _ in fields])
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages to remove: ``doc_id``, ``start`` and ``end`` in the original text, ``words`` and ``first_doc_id``.
 
-    A passage is a run of units of which each occurs earlier, by ``doc_id`` and place, with ``least_words``
-    words or more in all.  ``first_doc_id`` is the smallest id among the documents that hold those units first.
-    Null and empty texts have none; a null ``doc_id`` is left out; rows that share a ``doc_id`` and repeat each
-    other at the same place count once.  Other columns are left out.
+    A passage is a stretch of text of which each word lies in a run of ``least_words`` words that occurs earlier, by
+    ``doc_id`` and place, without overlap.  Case and white space don't count.  ``first_doc_id`` is the smallest id among the
+    documents that hold those runs first.  Null and empty texts have none; a null ``doc_id`` is left out; rows that share a
+    ``doc_id`` and repeat each other at the same place count once.  Other columns are left out.
     """
-    units = WorkFolder(spark, "passages").store(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_units, UNITS))
-    place = F.struct("doc_id", "start")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
-    again = units.join(firsts, "digest").where(place != F.col("first")).dropDuplicates(["doc_id", "unit"])
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
-    return again.withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-        F.min("first.doc_id").alias("first_doc_id")).where(F.col("words") >= least_words).drop("run")
+    width = -(-least_words * 5 // 8)
+    choice = least_words - width + 1  # of so many sampled runs in a row, one is kept
+
+    def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                words = word_hashes(text.as_py() or "")
+                if len(words) >= least_words:
+                    runs = _runs(words, width)
+                    lowest = np.lib.stride_tricks.sliding_window_view(runs, choice).argmin(axis=1)
+                    at = np.unique(lowest + np.arange(len(lowest)))
+                    parts.append((doc_id, at, runs[at].view(np.int64)))
+            yield _table(parts, SAMPLES)
+
+    def runs_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, len(batch), 500):
+                part, parts = batch.slice(k, 500), []
+                for doc_id, text, spots in zip(part["doc_id"].to_pylist(), part["text"], part["spots"]):
+                    words = word_hashes(text.as_py() or "")
+                    at = np.unique(np.array(spots.as_py())[:, None] - np.arange(choice))
+                    at = at[(at >= 0) & (at <= len(words) - least_words)]
+                    if len(at):
+                        starts, ends = word_spans(_codes(text.as_py()))
+                        hashes, checks = (_runs(w, least_words)[at] for w in (words, _mix(words)))
+                        parts.append((doc_id, at, starts[at], ends[at + least_words - 1], hashes.view(np.int64), checks.astype(np.uint32).view(np.int32)))
+                yield _table(parts, RUNS)
+
+    work, docs = WorkFolder(spark, "passages"), docs.where("doc_id is not null").select("doc_id", "text")
+    sampled = work.store(docs.mapInArrow(samples, SAMPLES))
+    shared = sampled.groupBy("hash").count().where("count > 1").select("hash")
+    spots = sampled.join(shared, "hash").groupBy("doc_id").agg(F.collect_set("at").alias("spots"))
+    runs = work.store(docs.join(spots, "doc_id").mapInArrow(runs_around, RUNS))
+    firsts = runs.groupBy("hash", "check").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    again = runs.join(firsts, ["hash", "check"]).where(
+        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") - F.col("first.at") >= least_words)
+    ).select("doc_id", "at", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
+    in_order = Window.partitionBy("doc_id").orderBy("at")
+    begins = F.coalesce(F.col("at") - F.lag("at").over(in_order) > least_words, F.lit(True))
+    return again.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(in_order)).groupBy("doc_id", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("at") - F.min("at") + least_words).cast("long").alias("words"),
+        F.min("first_doc_id").alias("first_doc_id")).drop("passage")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
