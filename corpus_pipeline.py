@@ -12,6 +12,9 @@ from tillflow.llm.packing import pack_documents
 from tillflow.llm.quality_model import score_quality
 from tillflow.llm.storage import WorkFolder
 
+#: Sequences follow the mix from one stretch of so many slots to the next; within one, they are ordered to leave little room.
+SLOTS_PER_WINDOW = 16
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -35,13 +38,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents in mixed order: the files written from the result, by name, hold one stretch of the mix each."""
-    return mix_sources(spark, docs, size_weights(docs)).drop("mix_slot", "mix_offset")
+    """All documents in mixed order, with their place in it (``mix_slot``)."""
+    return mix_sources(spark, docs, size_weights(docs)).drop("mix_offset")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sequences in the order of the mix: each holds documents of one file, and files follow by name."""
-    return pack_documents(spark, docs, window=F.input_file_name())
+    """Sequences in the order of the mix: each holds documents of one stretch of ``SLOTS_PER_WINDOW`` slots."""
+    stretch = F.floor(F.col("mix_slot") / SLOTS_PER_WINDOW).cast("string")
+    return pack_documents(spark, docs, window=F.lpad(stretch, 19, "0"))
 
 
 STAGES = [

@@ -7,7 +7,8 @@ import zlib
 import numpy as np
 import pytest
 
-from tests.llm.corpus import frame, rows
+import corpus_pipeline
+from tests.llm.corpus import frame, rows, words
 from tillflow.llm.packing import best_fit, pack_documents
 from tillflow.llm.storage import WorkFolder
 from tillflow.llm.token_files import read_token_files, write_token_files
@@ -78,3 +79,12 @@ def test_packed_pieces_hold_all_ids(spark):
     for _, one in packed.sort_values("offset").groupby("sequence_id"):
         assert one.offset.tolist() == [0, *one.length.cumsum()[:-1]] and one.length.sum() <= 2048
     assert pack_documents(spark, frame(spark, [])).count() == 0
+
+
+def test_every_prefix_of_the_packed_mix_has_its_share_of_each_source(spark):
+    rng = random.Random(13)
+    data = [(i, words(rng, 5 if i % 2 else 30), "x", "ab"[i % 2], 0) for i in range(6000)]
+    mixed = WorkFolder(spark, "test").store(corpus_pipeline.mix(spark, frame(spark, data), "").coalesce(1))
+    packed = corpus_pipeline.pack(spark, mixed, "").toPandas().sort_values(["sequence_id", "offset"])
+    ahead = np.cumsum(1 - 2 * (packed.doc_id.to_numpy() % 2))  # documents of "a" minus those of "b"
+    assert len(packed) == 6000 and abs(ahead).max() <= 64 * (corpus_pipeline.SLOTS_PER_WINDOW // 2 + 1)
