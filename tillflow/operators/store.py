@@ -196,6 +196,26 @@ class StoredTable:
         self.replace_partitions_from(
             apply_mode(mode, target.where(_partition_in(cols, touched)), staged, self.keys, order), touched)
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the stored rows of all ``keys`` and put ``rows`` in their place; a key without rows is deleted.
+
+        Only partitions that hold one of the keys or receive rows are rebuilt.  ``keys`` and ``rows`` must not read this
+        table.  ``last_touched`` lists the rebuilt partitions.
+        """
+        keys = keys.select(*self.keys).distinct()
+        if not self.exists():
+            _write(self._aligned(rows), self.path, self.partition_cols)
+            self.last_touched = [tuple(r) for r in self.read().select(*self.partition_cols).distinct().collect()]
+            return
+        bounds, stored = self._key_range(keys), self.read()
+        near = stored if bounds is None or bounds[0] is None else stored.where(F.col(self.keys[0]).between(*map(F.lit, bounds)))
+        held = near.join(keys, self.keys, "left_semi").select(*self.partition_cols)
+        touched = [tuple(r) for r in held.union(rows.select(*self.partition_cols)).distinct().collect()]
+        self.last_touched = touched
+        if touched:
+            kept = stored.where(_partition_in(self.partition_cols, touched)).join(keys, self.keys, "left_anti")
+            self.replace_partitions_from(kept.unionByName(self._aligned(rows)), touched)
+
     def replace_partitions_from(self, rows: DataFrame, touched: list[tuple] | None = None) -> None:
         """Overwrite the partitions present in ``rows`` (plus ``touched`` ones, emptied if absent).
 

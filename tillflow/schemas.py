@@ -43,6 +43,14 @@ POS_TRANSACTION = _schema(
     ("updatedate", NTZ),
 )
 
+#: The change feed of the headers: what happened to a header, and its columns afterwards.
+TRANSACTION_CHANGES = T.StructType(_schema(
+    ("delivery_no", T.LongType()),
+    ("log_position", T.LongType()),
+    ("op", T.StringType()),
+    ("arrived_at", NTZ),
+).fields + POS_TRANSACTION.fields)
+
 TRANSACTION_DETAIL = _schema(
     ("id_transaction_detail", T.LongType()),
     ("transactions_id_transaction", T.LongType()),
@@ -132,6 +140,7 @@ LOAD_HISTORY = _schema(
 
 SOURCE_TABLES = {
     "pos_transaction": POS_TRANSACTION,
+    "transaction_changes": TRANSACTION_CHANGES,
     "transaction_detail": TRANSACTION_DETAIL,
     "transaction_addon_detail": TRANSACTION_ADDON_DETAIL,
     "transaction_detail_extend": TRANSACTION_DETAIL_EXTEND,
