@@ -11,9 +11,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tillflow.jobs import attributes, compliment, documents, exports, notes, quality, reports, runs, sales, tax
+from tillflow.jobs import attributes, compliment, documents, exports, insights, notes, quality, reports, runs, sales, tax
 
-MODULES = (sales, tax, compliment, runs, reports, quality, attributes, notes, documents, exports)
+MODULES = (sales, tax, compliment, runs, reports, quality, attributes, notes, documents, exports, insights)
 
 
 def job_catalog() -> dict:

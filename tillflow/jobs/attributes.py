@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tillflow.functions import cleanse as CL
 from tillflow.operators.filters import day_window, filter_by_keyset as keyset, filter_interval
+from tillflow.operators.history import keep_history
 from tillflow.operators.load import APPEND, INSERT_IGNORE, REPLACE, UPSERT
 from tillflow.operators.relational import align_to_target as align
 from tillflow.operators.store import DerivedPartitions
@@ -131,6 +132,21 @@ def replica_backfill(spark: SparkSession, data_dir: str, first="2023-01-01", las
     return table.read()
 
 
+def attribute_history(spark: SparkSession, data_dir: str, run_at="2024-07-01 00:00:00",
+                      warehouse: Warehouse | None = None) -> DataFrame:
+    """Every version of each item attribute with its validity, brought up to the source's state at ``run_at``.
+
+    The first run opens a version for each row of the replica.  Unlike the daily copy by creation date, this also finds
+    rows that the source changed or deleted later.
+    """
+    src, table = Sources(spark, data_dir), (warehouse or Warehouse.fresh(spark, "attribute_history")).attribute_history()
+    if not table.exists():
+        start = src.m_item_attribute_replica.withColumnRenamed("replicated_at", "valid_from")
+        table.load(start.select("*", F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("is_current")), APPEND)
+    keep_history(table, src.m_item_attribute, "id", run_at)
+    return table.read()
+
+
 def transfer_cleanse(df: DataFrame, drop: list[str], pattern: str = r"[\r\n\t]+",
                      casts: dict[str, str] | None = None, defaults: dict | None = None) -> DataFrame:
     """The generic transfer steps: drop, clean by pattern, null-normalise, strip NUL, narrow, cast, default."""

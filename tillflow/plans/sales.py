@@ -132,6 +132,15 @@ def line_totals(lines: DataFrame, ids: DataFrame | None = None) -> DataFrame:
                  _zero_sum(F.col("transaction_detail_price_modal") * qty).alias("hpp_product")))
 
 
+def addon_line_cost(addons: DataFrame) -> DataFrame:
+    """Ingredient ``cost`` of the add-ons of each sale line."""
+    # in cents the price has no decimals, so the product keeps all six of the quantities
+    cents = (F.col("transaction_addon_detail_harga_modal") * 100).cast("decimal(20,0)")
+    quantity = F.col("transaction_addon_detail_quantity") * F.col("transaction_addon_detail_quantity_bahan")
+    cost = (quantity * cents).cast("decimal(30,6)") * F.lit("0.01").cast("decimal(2,2)")
+    return addons.groupBy("transaction_detail_id_transaction_detail").agg(F.sum(cost).alias("cost"))
+
+
 def addon_cost(lines: DataFrame, addons: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Ingredient cost of add-ons per transaction (quantity x ingredient quantity x unit cost)."""
     lines = _restrict(lines, "transactions_id_transaction", ids)
@@ -140,12 +149,7 @@ def addon_cost(lines: DataFrame, addons: DataFrame, ids: DataFrame | None = None
     owner = lines.select(
         F.col("id_transaction_detail").alias("transaction_detail_id_transaction_detail"),
         F.col("transactions_id_transaction").alias("id_transaction"))
-    # in cents the price has no decimals, so the product keeps all six of the quantities
-    cents = (F.col("transaction_addon_detail_harga_modal") * 100).cast("decimal(20,0)")
-    quantity = F.col("transaction_addon_detail_quantity") * F.col("transaction_addon_detail_quantity_bahan")
-    cost = (quantity * cents).cast("decimal(30,6)") * F.lit("0.01").cast("decimal(2,2)")
-    per_line = (addons.groupBy("transaction_detail_id_transaction_detail")
-                .agg(F.sum(cost).alias("cost")))
+    per_line = addon_line_cost(addons)
     return (per_line.join(owner, "transaction_detail_id_transaction_detail")
             .groupBy("id_transaction").agg(_zero_sum(F.col("cost")).alias("hpp_addon")))
 

@@ -31,18 +31,29 @@ def _deps(text: str) -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """Standalone SQL for ``name``, with the results it reads inlined as CTEs."""
-    order: list[str] = []
-
-    def visit(n: str) -> None:
-        for d in _deps(_text(n)):
-            visit(d)
-        if n not in order:
-            order.append(n)
-
-    visit(name)
-    deps = [n for n in order if n != name]
-    if not deps:
-        return _text(name)
-    ctes = ",\n".join(f"{d} AS (SELECT * FROM (\n{_text(d)}\n))" for d in deps)
-    return f"WITH {ctes}\nSELECT * FROM (\n{_text(name)}\n)"
+    """Standalone SQL for ``name``, with the results it reads inlined as CTEs.
+
+    ``sales_fact over corrected_headers`` among the used results stands for the sales fact of other headers: it and all it
+    builds on read ``corrected_headers`` for ``pos_transaction``, and its CTE is ``sales_fact_over_corrected_headers``.
+    """
+    ctes: dict[str, str] = {}
+
+    def visit(n: str, headers: str) -> str:
+        n, _, own = n.partition(" over ")
+        headers = own or headers
+        text = _text(n)
+        renamed = {d: visit(d, headers) for d in _deps(text)}
+        if headers:
+            visit(headers, "")
+            renamed["pos_transaction"] = headers
+        for old, new in renamed.items():
+            text = re.sub(rf"\b{old}\b(?! over)", new, text)
+        cte = f"{n}_over_{headers}" if headers else n
+        ctes.setdefault(cte, text)
+        return cte
+
+    main = visit(name, "")
+    text = ctes.pop(main)
+    if not ctes:
+        return text
+    return "WITH " + ",\n".join(f"{d} AS (SELECT * FROM (\n{t}\n))" for d, t in ctes.items()) + f"\nSELECT * FROM (\n{text}\n)"

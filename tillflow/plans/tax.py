@@ -105,3 +105,29 @@ def tax_yearly(monthly: DataFrame) -> DataFrame:
     """Calendar-year sums of the monthly tax mart."""
     return conform(monthly.groupBy(*OUTLET, F.col(MART + "year"), F.col(MART + "base_type"))
                    .agg(*_sums(MART)), YEARLY_SCHEMA)
+
+
+def tax_restatement(reported: DataFrame, changed: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Monthly figures per outlet before and after corrections, where they differ.
+
+    ``reported`` has all tax facts as reported, ``changed`` the ids of the headers that changed since, and ``corrected`` the
+    facts of those that are still valid.  The new figures are the old ones plus the difference the changed sales make.
+    """
+    month = [*OUTLET, F.year(FACT + "date").alias("year"), F.month(FACT + "date").alias("month")]
+    names = ["receipts", *MEASURES]
+
+    def figures(facts: DataFrame, sign: int) -> DataFrame:
+        values = [F.lit(sign).cast("long").alias("receipts")]
+        values += [(F.coalesce(FACT + m, F.lit(0)).cast("decimal(28,8)") * sign).cast("decimal(28,8)").alias(m) for m in MEASURES]
+        return facts.select(*month, *values)
+
+    sums = lambda prefix: [F.sum(n).cast("long" if n == "receipts" else MEASURE).alias(prefix + n) for n in names]
+    keys = [*OUTLET, "year", "month"]
+    withdrawn = reported.join(changed.select(F.col("id_transaction").alias(FACT + "id_transaction")), FACT + "id_transaction", "left_semi")
+    change = figures(withdrawn, -1).union(figures(corrected, 1)).groupBy(*keys).agg(*sums("more_"))
+    change = change.where(" or ".join(f"more_{n} != 0" for n in names))
+    old = figures(reported, 1).groupBy(*keys).agg(*sums("old_"))
+    zero = lambda n: F.coalesce("old_" + n, F.lit(0)).cast("long" if n == "receipts" else MEASURE)
+    new = lambda n: (zero(n).cast("long" if n == "receipts" else "decimal(36,8)") + F.col("more_" + n)).cast("long" if n == "receipts" else MEASURE)
+    return change.join(old, keys, "left").select(
+        *keys, *[c for n in names for c in (zero(n).alias("old_" + n), new(n).alias("new_" + n))], F.col("more_tax_value").alias("tax_due"))

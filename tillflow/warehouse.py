@@ -17,7 +17,7 @@ from tillflow.operators.store import DerivedPartitions, StoredTable
 from tillflow.plans import compliment as C
 from tillflow.plans import sales as S
 from tillflow.plans import tax as X
-from tillflow.schemas import AUDIT, M_ITEM_ATTRIBUTE_REPLICA
+from tillflow.schemas import AUDIT, M_ITEM_ATTRIBUTE, M_ITEM_ATTRIBUTE_REPLICA
 from tillflow.session import run_folder
 
 LAYOUTS = {
@@ -36,6 +36,11 @@ LAYOUTS = {
 }
 
 
+def created_month() -> dict:
+    """Partitions by the month in which a row was created."""
+    return {"created_month": (F.trunc(F.col("created_at").cast("date"), "month"), T.DateType())}
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -65,6 +70,11 @@ class Warehouse:
         A daily refresh copies rows created on one date, so it rebuilds one
         month of the replica instead of rewriting the whole table.
         """
-        month = (F.trunc(F.col("created_at").cast("date"), "month"), T.DateType())
         return DerivedPartitions(self.spark, self.path("item_attribute_replica"), M_ITEM_ATTRIBUTE_REPLICA,
-                                 ["id"], {"created_month": month})
+                                 ["id"], created_month())
+
+    def attribute_history(self) -> DerivedPartitions:
+        """All versions of the item attributes, partitioned like the replica."""
+        validity = [T.StructField(n, T.TimestampNTZType()) for n in ("valid_from", "valid_to")]
+        schema = T.StructType([*M_ITEM_ATTRIBUTE.fields, *validity, T.StructField("is_current", T.BooleanType())])
+        return DerivedPartitions(self.spark, self.path("item_attribute_history"), schema, ["id", "valid_from"], created_month())
