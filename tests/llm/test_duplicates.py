@@ -125,27 +125,38 @@ def test_passages_are_found_inside_other_lines(spark):
 
 
 def test_passages_are_found_from_their_first_word_to_their_last(spark):
+    """Pieces of a long text with a clause at least every 9 words, cut anywhere, against all runs of 25 words."""
     import random
     rng = random.Random(12)
-    pool = words(rng, 400).split()
-    texts = [words(rng, 30) + ".\n" + words(rng, 5) + " " + " ".join(pool[100:160]) + " " + words(rng, 30)]  # one long sentence
+    pool = [w + ("," if i % 9 == 4 else "") for i, w in enumerate(words(rng, 400).split())]
+    texts = [words(rng, 30) + ".\n" + words(rng, 5) + " " + " ".join(pool) + " " + words(rng, 30)]
     for _ in range(60):
-        parts = [pool[(k := rng.randrange(340)):k + rng.randint(15, 50)] for _ in range(3)]
-        texts.append(" ".join(" ".join(p) + rng.choice([" ", ". ", "\n"]) + words(rng, 4) for p in parts))
-    texts += ["É\u3000".join(pool[:60]), "é ".join(pool[:60]).upper(), "ab " * 90, None, " \n"]
-    seen, expected = {}, set()
+        parts = [pool[(k := rng.randrange(340)):k + rng.randint(10, 50)] for _ in range(3)]
+        texts.append(" ".join(" ".join(p) + rng.choice([" ", "\n"]) + words(rng, 4) for p in parts))
+    texts += ["É\u3000".join(pool[:60]), "é ".join(pool[:60]).upper(), "ab " * 90, None, " \n", texts[5], texts[6].upper()]
+    seen, expected, spans_of = {}, {}, {}
     for i, text in enumerate(texts):
-        spans = [m.span() for m in re.finditer(r"[^\s.!?]+[.!?]*|[.!?]+", text or "")]
-        own, last = [text[a:b].lower() for a, b in spans], None
+        spans_of[i] = [m.span() for m in re.finditer(r"[^\s.!?]+[.!?]*|[.!?]+", text or "")]
+        own = [text[a:b].lower() for a, b in spans_of[i]]
         for k in range(len(own) - 24):
-            first = seen.setdefault(tuple(own[k:k + 25]), (i, k))
-            if first[0] != i or k - first[1] >= 25:
-                if last and k - last[1] <= 25:
-                    last[1:] = k, min(last[2], first[0])
-                else:
-                    expected |= {(i, spans[last[0]][0], spans[last[1] + 24][1], last[1] - last[0] + 25, last[2])} if last else set()
-                    last = [k, k, first[0]]
-        expected |= {(i, spans[last[0]][0], spans[last[1] + 24][1], last[1] - last[0] + 25, last[2])} if last else set()
+            if seen.setdefault(tuple(own[k:k + 25]), i) != i:
+                expected.setdefault(i, set()).update(range(k, k + 25))
     found = repeated_passages(spark, frame(spark, [(i, t, "x", "s", 0) for i, t in enumerate(texts)])).collect()
-    assert {(r.doc_id, r.start, r.end, r.words, r.first_doc_id) for r in found} == expected and len(found) == len(expected) > 30
+    got = {}
+    for r in found:
+        inside = {k for k, (a, b) in enumerate(spans_of[r.doc_id]) if a >= r.start and b <= r.end}
+        assert len(inside) == r.words >= 25 and r.first_doc_id < r.doc_id
+        got.setdefault(r.doc_id, set()).update(inside)
+    lost = {i: sorted(own - got.get(i, set())) for i, own in expected.items() if own - got.get(i, set())}
+    assert not lost and len(expected) > 30, lost
+    # two shorter pieces that touch may add up to a passage, so some more words can be found
+    assert sum(map(len, got.values())) <= 1.02 * sum(map(len, expected.values()))
     assert repeated_passages(spark, frame(spark, [])).count() == 0
+
+
+def test_repeated_and_odd_rows_have_no_passages_of_their_own(spark):
+    import random
+    text = ", ".join(words(random.Random(3), 8) for _ in range(6))
+    data = [(1, text, "x", "s", 0)] * 2 + [(None, text, "x", "s", 0), (2, text, "x", "s", 0), (2, text, "x", "s", 0)]
+    docs = frame(spark, data).selectExpr("*", "1 start", "2 words", "3 units")
+    assert [(r.doc_id, r.start, r.end, r.words, r.first_doc_id) for r in repeated_passages(spark, docs).collect()] == [(2, 0, len(text), 48, 1)]

@@ -1,8 +1,9 @@
-"""Find passages that occur earlier in the corpus, by hashes of all their runs of words.
+"""Find passages that occur earlier in the corpus, by hashes of their lines and clauses.
 
-A passage of the least length holds a sampled shorter run, chosen by the words around it
-alone (winnowing).  Only where such a run repeats are all runs of the least length compared,
-so passages are found from their first word to their last, wherever they stand.
+Texts are divided into lines, and these into clauses at punctuation.  Units alike but for case and white space are grouped
+over the whole corpus, and the earliest of them counts as the original.  From each later one the two texts are compared
+word by word in both directions, so passages are found from their first word to their last, also where they start or
+end inside a unit.  Whole copies of a document are told by one hash and need no comparison.
 """
 
 from __future__ import annotations
@@ -15,16 +16,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.near_duplicates import _BASE, _BASE_INVERSE, _mix, _powers
+from tillflow.llm.periodic_runs import equal_ahead
 from tillflow.llm.storage import WorkFolder
 
 LEAST_WORDS = 25
-SAMPLES = "doc_id long, at int, hash long"
-RUNS = "doc_id long, at int, start int, end int, hash long, check int"
+#: Lines and clauses of fewer words say little about where they come from.
+UNIT_WORDS = 4
+SKETCH = "doc_id long, whole long, words int, start int, end int, units array<struct<at:int,hash:long>>"
+MATCHES = "doc_id long, at int, until int, start int, end int, first_doc_id long"
+UNITS = pa.list_(pa.struct([("at", pa.int32()), ("hash", pa.int64())]))
+#: An original is compared with so many later documents in one task.
+COPIES_AT_ONCE, ROWS_AT_ONCE = 2000, 200
 
 _WHITE = np.zeros(0x3002, bool)
 _WHITE[[i for i in range(0x3001) if chr(i).isspace()]] = True
 _STOP = np.zeros(0x3002, bool)
 _STOP[[ord(c) for c in ".!?"]] = True
+_PAUSE = np.zeros(0x3002, bool)
+_PAUSE[[ord(c) for c in ".!?,;:"]] = True
 
 
 def _codes(text: str) -> np.ndarray:
@@ -51,71 +60,94 @@ def word_hashes(text: str) -> np.ndarray:
     return _hashes(_mix(codes.astype(np.uint64) + np.uint64(1)), *word_spans(codes))
 
 
-def _runs(words: np.ndarray, width: int) -> np.ndarray:
-    starts = np.arange(len(words) - width + 1)
-    return _hashes(words, starts, starts + width)
-
-
-def _table(parts: list[tuple], schema: str) -> pa.RecordBatch:
-    """Rows from parts, each a doc_id and arrays of one length."""
-    kinds = {"long": np.int64, "int": np.int32}
-    fields = [f.split() for f in schema.split(", ")]
-    ids = np.repeat(np.array([p[0] for p in parts], np.int64), [len(p[1]) for p in parts])
-    rest = [np.concatenate([np.zeros(0, kinds[k]), *(p[i].astype(kinds[k]) for p in parts)]) for i, (_, k) in enumerate(fields[1:], 1)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, *rest)], [name for name, _ in fields])
+def units(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int = UNIT_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """First words and ends of a text's lines and clauses, from its code points and its words' starts and ends."""
+    lines = np.cumsum(codes == 10)
+    new_line = lines[starts[1:]] != lines[ends[:-1] - 1]
+    found = []
+    for ended in (new_line, new_line | _PAUSE[np.minimum(codes[ends[:-1] - 1], 0x3001)]):
+        at = np.append(0, np.flatnonzero(ended) + 1)
+        found.append(np.stack([at, np.append(at[1:], len(starts))], axis=1))
+    at, until = np.unique(np.concatenate(found), axis=0).T
+    return at[until - at >= least], until[until - at >= least]
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each text a hash of all its words, their number and span, and its lines and clauses."""
+    for batch in batches:
+        rows = []
+        for text in batch["text"]:
+            text = text.as_py() or ""
+            words = word_hashes(text)
+            if not len(words):
+                rows.append((None, 0, 0, 0, []))
+                continue
+            codes = _codes(text)
+            starts, ends = word_spans(codes)
+            at, until = units(codes, starts, ends)
+            hashes = _hashes(words, at, until).view(np.int64)
+            whole = _hashes(words, np.array([0]), np.array([len(words)])).view(np.int64)[0]
+            rows.append((whole, len(words), starts[0], ends[-1], [{"at": a, "hash": h} for a, h in zip(at.tolist(), hashes.tolist())]))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.int32(), UNITS))]
+        if rows:
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "whole", "words", "start", "end", "units"])
+
+
+def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches around shared lines and clauses in which a text and an earlier one have the same words."""
+    for batch in batches:
+        for k in range(0, len(batch), ROWS_AT_ONCE):
+            rows = []
+            for r in batch.slice(k, ROWS_AT_ONCE).to_pylist():
+                own, first = word_hashes(r["text"]), word_hashes(r["first_text"])
+                starts, ends = word_spans(_codes(r["text"]))
+                passed = {}  # by shift: where the last stretch ended
+                for shift, a in sorted((s["shift"], s["at"]) for s in r["spots"]):
+                    if a < passed.get(shift, 0):
+                        continue
+                    b = a - shift
+                    at = a - equal_ahead(own[:a][::-1][:b], first[:b][::-1][:a])
+                    n = min(len(own) - a, len(first) - b)
+                    until = passed[shift] = a + equal_ahead(own[a:a + n], first[b:b + n])
+                    if until > at:
+                        rows.append((r["doc_id"], at, until, starts[at], ends[until - 1], r["first_doc_id"]))
+            kinds = [{"long": pa.int64(), "int": pa.int32()}[f.split()[1]] for f in MATCHES.split(", ")]
+            columns = zip(*rows) if rows else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], [f.split()[0] for f in MATCHES.split(", ")])
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages to remove: ``doc_id``, ``start`` and ``end`` in the original text, ``words`` and ``first_doc_id``.
 
-    A passage is a stretch of text of which each word lies in a run of ``least_words`` words that occurs earlier, by
-    ``doc_id`` and place, without overlap.  Case and white space don't count.  ``first_doc_id`` is the smallest id among the
-    documents that hold those runs first.  Null and empty texts have none; a null ``doc_id`` is left out; rows that share a
-    ``doc_id`` and repeat each other at the same place count once.  Other columns are left out.
+    A passage is a stretch of ``least_words`` words or more that is made up of pieces that occur earlier, by ``doc_id`` and
+    place.  Each piece holds a whole line or clause of ``UNIT_WORDS`` words or more that is the same in both places, and as many
+    words around it as are the same at the unit's earliest place; a repetition without such a unit isn't found.  Case and white space don't count, and pieces
+    less than ``least_words`` words apart in one document are no repetition.  ``first_doc_id`` is the smallest id among the
+    documents that hold the pieces first.  Null and empty texts have no passages; a null ``doc_id`` is left out; of rows that
+    share a ``doc_id`` one alone is looked at.  Other columns are left out.
     """
-    width = -(-least_words * 5 // 8)
-    choice = least_words - width + 1  # of so many sampled runs in a row, one is kept
-
-    def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                words = word_hashes(text.as_py() or "")
-                if len(words) >= least_words:
-                    runs = _runs(words, width)
-                    lowest = np.lib.stride_tricks.sliding_window_view(runs, choice).argmin(axis=1)
-                    at = np.unique(lowest + np.arange(len(lowest)))
-                    parts.append((doc_id, at, runs[at].view(np.int64)))
-            yield _table(parts, SAMPLES)
-
-    def runs_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, len(batch), 500):
-                part, parts = batch.slice(k, 500), []
-                for doc_id, text, spots in zip(part["doc_id"].to_pylist(), part["text"], part["spots"]):
-                    words = word_hashes(text.as_py() or "")
-                    at = np.unique(np.array(spots.as_py())[:, None] - np.arange(choice))
-                    at = at[(at >= 0) & (at <= len(words) - least_words)]
-                    if len(at):
-                        starts, ends = word_spans(_codes(text.as_py()))
-                        hashes, checks = (_runs(w, least_words)[at] for w in (words, _mix(words)))
-                        parts.append((doc_id, at, starts[at], ends[at + least_words - 1], hashes.view(np.int64), checks.astype(np.uint32).view(np.int32)))
-                yield _table(parts, RUNS)
-
     work, docs = WorkFolder(spark, "passages"), docs.where("doc_id is not null").select("doc_id", "text")
-    sampled = work.store(docs.mapInArrow(samples, SAMPLES))
-    shared = sampled.groupBy("hash").count().where("count > 1").select("hash")
-    spots = sampled.join(shared, "hash").groupBy("doc_id").agg(F.collect_set("at").alias("spots"))
-    runs = work.store(docs.join(spots, "doc_id").mapInArrow(runs_around, RUNS))
-    firsts = runs.groupBy("hash", "check").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = runs.join(firsts, ["hash", "check"]).where(
-        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") - F.col("first.at") >= least_words)
-    ).select("doc_id", "at", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
-    in_order = Window.partitionBy("doc_id").orderBy("at")
-    begins = F.coalesce(F.col("at") - F.lag("at").over(in_order) > least_words, F.lit(True))
-    return again.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(in_order)).groupBy("doc_id", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("at") - F.min("at") + least_words).cast("long").alias("words"),
-        F.min("first_doc_id").alias("first_doc_id")).drop("passage")
+    sketches = work.store(docs.mapInArrow(_sketches, SKETCH))
+    originals = sketches.where("whole is not null").groupBy("whole").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n")).where("n > 1")
+    copies = work.store(sketches.join(originals, "whole").where("doc_id > first_doc_id").select(
+        "doc_id", F.lit(0).alias("at"), F.col("words").alias("until"), "start", "end", "first_doc_id").dropDuplicates(["doc_id"]))
+    placed = sketches.join(copies.select("doc_id"), "doc_id", "left_anti").select("doc_id", F.inline("units"))
+    place = F.struct("doc_id", "at")
+    firsts = placed.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    shift = (F.col("at") - F.col("first.at")).alias("shift")
+    again = placed.join(firsts, "hash").where((F.col("doc_id") != F.col("first.doc_id")) | (shift >= least_words))
+    pairs = work.store(again.groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id")).agg(F.collect_set(F.struct(shift, "at")).alias("spots")))
+    parts = pairs.groupBy("first_doc_id").agg(F.ceil(F.count("*") / COPIES_AT_ONCE).cast("int").alias("parts"))
+    texts = docs.where("text is not null").dropDuplicates(["doc_id"])
+    first_texts = texts.withColumnsRenamed({"doc_id": "first_doc_id", "text": "first_text"}).join(parts, "first_doc_id").select(
+        "first_doc_id", "first_text", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    dealt = pairs.join(parts, "first_doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int")).drop("parts")
+    pieces = dealt.join(first_texts, ["first_doc_id", "part"]).join(texts, "doc_id").mapInArrow(_extended, MATCHES).union(copies)
+    in_order = Window.partitionBy("doc_id").orderBy("at", "until")
+    begins = F.coalesce(F.col("at") > F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    return pieces.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(in_order)).groupBy("doc_id", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("until") - F.min("at")).cast("long").alias("words"),
+        F.min("first_doc_id").alias("first_doc_id")).where(F.col("words") >= least_words).drop("passage")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

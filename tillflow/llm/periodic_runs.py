@@ -36,7 +36,7 @@ def frequent_stretches(codes: np.ndarray, repeats: int, least: int) -> list[tupl
     return settled
 
 
-def _equal_ahead(a: np.ndarray, b: np.ndarray) -> int:
+def equal_ahead(a: np.ndarray, b: np.ndarray) -> int:
     """How many elements two arrays share from their start on."""
     done, size = 0, 64
     while True:
@@ -71,8 +71,8 @@ def runs_by_lag(codes: np.ndarray, periods: int, least: int) -> list[tuple[int,
         for at in (np.flatnonzero(hits) * lag).tolist():
             if at < passed:
                 continue
-            ahead = _equal_ahead(codes[at:len(codes) - lag], codes[at + lag:])
-            start = at - _equal_ahead(codes[:at][::-1], codes[lag:at + lag][::-1])
+            ahead = equal_ahead(codes[at:len(codes) - lag], codes[at + lag:])
+            start = at - equal_ahead(codes[:at][::-1], codes[lag:at + lag][::-1])
             passed = at + ahead
             length = passed + lag - start
             if length >= max(least, periods * lag) and (start, length) not in found:
