@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from tests.llm.corpus import frame, rows, words
-from tillflow.llm.mixing import mix_sources, one_period, whole_shares
+from tillflow.llm.mixing import mix_sources, schedule
 from tillflow.llm.neighbours import nearest_neighbours
 from tillflow.llm.quality_model import score_quality
 from tillflow.llm.quality_rules import apply_rules
@@ -59,15 +59,35 @@ def test_toxicity_is_found_in_unseen_forms_of_a_word(spark):
     assert {r.doc_id for r in found.where("toxic").collect()} == set(range(0, 400, 4))
 
 
-def test_every_prefix_of_the_mix_is_within_one_block_of_its_target(spark):
+def most_off(weights, slots):
+    """How many blocks any source is off its target after any of the first slots, with blocks enough for all."""
+    total = sum(weights.values())
+    order = {s: i for i, s in enumerate(weights)}
+    target = np.array([w / total for w in weights.values()])
+    placed, worst = np.zeros(len(weights)), 0
+    for t, (source, block, slot) in enumerate(schedule({s: int(2 + slots * w / total) for s, w in weights.items()}, weights)[:slots]):
+        i = order[source]
+        assert slot == t and block == placed[i]
+        placed[i] += 1
+        worst = max(worst, abs(placed - target * (t + 1)).max())
+    return worst
+
+
+def test_every_source_stays_within_one_block_of_its_target():
+    rng = random.Random(13)
+    assert most_off({"a": 1.0, "b": 1.0, "c": 1.0}, 100_000) < 1
+    assert most_off({"a": 1_000_000.0, None: 10.0, "None": 3.7}, 100_000) < 1
+    assert most_off({str(i): rng.random() ** 4 + 1e-4 for i in range(60)}, 100_000) < 1
+
+
+def test_ten_thousand_sources_are_scheduled_and_none_is_lost():
+    blocks = {str(i): i % 7 + 1 for i in range(10_000)}
+    got = schedule(blocks, {s: float(len(s)) for s in blocks})
+    assert Counter(s for s, _, _ in got) == blocks and [t for _, _, t in got] == list(range(len(got)))
+
+
+def test_all_documents_are_mixed_once_in_order(spark):
     weights = {"a": 5.0, "b": 2.5, "c": 1.0, None: 0.5}
-    shares = whole_shares(weights, 97)
-    placed = Counter()
-    for t, (source, block, slot) in enumerate(one_period(shares)):
-        assert slot == t and block == placed[source]
-        placed[source] += 1
-        assert all(abs(placed[s] - shares[s] * (t + 1) / 97) < 1 for s in shares)
-    assert placed == shares
     data = [(i % 400, "t", "x", ("a", "b", "c", None)[i % 4], 1) for i in range(800)]
     mixed = mix_sources(spark, frame(spark, data).withColumnRenamed("lang", "mix_slot"), weights, block_documents=5).collect()
     assert sorted((r.doc_id, str(r.source)) for r in mixed) == sorted((r[0], str(r[3])) for r in data)

@@ -3,14 +3,14 @@
 Each source's documents form blocks.  As in proportionate-fair scheduling, the
 k-th block of a source with weight w may be placed from slot (k - 1) / w on and is
 due by slot k / w; taking the due date that comes first in every slot keeps each
-source within one block of its target at all times.  Weights are whole shares of a
-period, so one period's slots serve the whole corpus.
+source within one block of its target at all times.  Times come from the weights as
+they are, without rounding to shares.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
-from math import ceil, floor
+from heapq import heapify, heappop, heappush
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,34 +18,33 @@ from pyspark.sql import functions as F
 from tillflow.llm.ranks import rank_within
 
 BLOCK_DOCUMENTS = 64
-PERIOD = 1000
-
-
-def whole_shares(weights: dict[str | None, float], period: int) -> dict[str | None, int]:
-    """Weights as whole shares that add up to ``period``; each source gets one at least."""
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    shares = {s: max(1, floor(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (floor(exact[s]) - exact[s], str(s)))
-    for i in range(abs(period - sum(shares.values()))):
-        if sum(shares.values()) < period:
-            shares[order[i % len(order)]] += 1
-        else:
-            shares[max(shares, key=lambda s: (shares[s], str(s)))] -= 1
-    return shares
+#: A corpus has about so many blocks at most; those of a larger one hold more documents.
+MOST_BLOCKS = 1 << 17
+
 
+def schedule(blocks: dict[str | None, int], weights: dict[str | None, float]) -> list[tuple[str | None, int, int]]:
+    """(source, block, slot) for all blocks, the earliest due date first among those that may be placed.
 
-def one_period(shares: dict[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """(source, block of the period, slot) for each slot of a period, earliest deadline first."""
-    period, placed, out = sum(shares.values()), dict.fromkeys(shares, 0), []
-    release = {s: 0 for s in shares}
-    due = {s: ceil(Fraction(period, n)) for s, n in shares.items()}
-    for slot in range(period):
-        source = min((s for s in shares if placed[s] < shares[s] and release[s] <= slot), key=lambda s: (due[s], str(s)))
+    When a source has no blocks left, the others share its slots by their weights.
+    """
+    total = sum(weights[s] for s in blocks)
+    share = {s: max(1, round(weights[s] / total * (1 << 80))) for s in blocks}  # whole numbers, so that sums stay exact
+    active, now, placed, out = sum(share.values()), 0.0, dict.fromkeys(blocks, 0), []
+    waiting, ready = [(0.0, str(s), s is None, s) for s in blocks], []
+    heapify(waiting)
+    for slot in range(sum(blocks.values())):
+        now += (1 << 80) / active
+        while waiting and (waiting[0][0] < now - 1e-6 or not ready):
+            _, *name, source = heappop(waiting)
+            heappush(ready, ((placed[source] + 1) * (1 << 80) / share[source], *name, source))
+        _, *name, source = heappop(ready)
         out.append((source, placed[source], slot))
         placed[source] += 1
-        release[source] = placed[source] * period // shares[source]
-        due[source] = ceil(Fraction((placed[source] + 1) * period, shares[source]))
+        if placed[source] < blocks[source]:
+            heappush(waiting, (placed[source] * (1 << 80) / share[source], *name, source))
+        else:
+            active -= share[source]
+            active = active or 1
     return out
 
 
@@ -55,32 +54,25 @@ def size_weights(docs: DataFrame, power: float = 0.7) -> dict[str | None, float]
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str | None, float],
-                block_documents: int = BLOCK_DOCUMENTS, period: int = PERIOD) -> DataFrame:
+                block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """All documents with ``mix_slot`` (their block's place) and ``mix_offset`` (place in the block), in mixed order.
 
-    A null source is a source of its own, and so is an empty one.  Sources without a
-    positive weight are an error.  When a source runs out, its slots stay empty and the
-    others go on at their relative weights, so every row is returned exactly once.
-    Repeated rows count as documents.  Columns of the input named like an output column
-    are replaced.  The period grows with the number of sources, of which the driver keeps a list.
+    Up to any slot, each source that still has documents is within one block of its target.  A null source is a source of
+    its own, and so is an empty one.  Sources without a positive weight are an error.  Repeated rows count as documents, and
+    every row is returned exactly once.  Columns of the input named like an output column are replaced.  Blocks hold
+    ``block_documents`` documents, or as many as leave ``MOST_BLOCKS`` blocks; the Spark driver keeps a list of blocks.
     """
-    sources = [r[0] for r in docs.select("source").distinct().collect()]
-    if lacking := [s for s in sources if weights.get(s, 0) <= 0]:
-        raise ValueError(f"no positive weight for sources {lacking[:5]}")
     docs = docs.drop("mix_slot", "mix_offset")
-    if not sources:
-        return docs.select("*", F.lit(0).cast("long").alias("mix_slot"), F.lit(0).cast("long").alias("mix_offset"))
-    shares = whole_shares({s: weights[s] for s in sources}, max(period, 10 * len(sources)))
-    slots = spark.createDataFrame([(s, shares[s], b, t) for s, b, t in one_period(shares)],
-                                  "_source string, _share long, _block long, _slot long")
-    share_of = slots.select(F.col("_source").alias("_of"), F.col("_share").alias("_blocks")).distinct()
+    sizes = {s: n for s, n in docs.groupBy("source").count().collect()}
+    if lacking := [s for s in sizes if weights.get(s, 0) <= 0]:
+        raise ValueError(f"no positive weight for sources {lacking[:5]}")
+    block_documents = max(block_documents, ceil(sum(sizes.values()) / MOST_BLOCKS))
+    slots = spark.createDataFrame(schedule({s: ceil(n / block_documents) for s, n in sizes.items()}, weights) if sizes else [],
+                                  "_source string, _block long, _slot long")
     ranked = rank_within(docs, ["source"], ["doc_id"], "_rank")
-    block = F.floor(F.col("_rank") / block_documents)
-    shared = ranked.join(F.broadcast(share_of), F.col("source").eqNullSafe(F.col("_of")))
-    placed = shared.join(F.broadcast(slots), F.col("source").eqNullSafe(F.col("_source"))
-                         & (block % F.col("_blocks") == F.col("_block")))
-    slot = F.floor(block / F.col("_blocks")) * sum(shares.values()) + F.col("_slot")
-    return (placed.select(*docs.columns, slot.alias("mix_slot"), (F.col("_rank") % block_documents).alias("mix_offset"))
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.floor(F.col("_rank") / block_documents) == F.col("_block"))
+    placed = ranked.join(F.broadcast(slots), same)
+    return (placed.select(*docs.columns, F.col("_slot").alias("mix_slot"), (F.col("_rank") % block_documents).alias("mix_offset"))
             .repartitionByRange("mix_slot", "mix_offset").sortWithinPartitions("mix_slot", "mix_offset"))
 
 

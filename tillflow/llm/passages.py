@@ -120,10 +120,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, least_words: int = L
     """Passages to remove: ``doc_id``, ``start`` and ``end`` in the original text, ``words`` and ``first_doc_id``.
 
     A passage is a stretch of ``least_words`` words or more that is made up of pieces that occur earlier, by ``doc_id`` and
-    place.  Each piece holds a whole line or clause of ``UNIT_WORDS`` words or more that is the same in both places, and as many
-    words around it as are the same at the unit's earliest place; a repetition without such a unit isn't found.  Case and white space don't count, and pieces
-    less than ``least_words`` words apart in one document are no repetition.  ``first_doc_id`` is the smallest id among the
-    documents that hold the pieces first.  Null and empty texts have no passages; a null ``doc_id`` is left out; of rows that
+    place.  Each piece holds a whole line or clause of ``UNIT_WORDS`` words or more, and as many words around it as are the
+    same at the unit's earliest place; a repetition without such a unit isn't found.  Case and white space don't count, and pieces less than
+    ``least_words`` words apart in one document are no repetition.  ``first_doc_id`` is the smallest id among the documents that
+    hold the pieces first.  Null and empty texts have no passages; a null ``doc_id`` is left out; of rows that
     share a ``doc_id`` one alone is looked at.  Other columns are left out.
     """
     work, docs = WorkFolder(spark, "passages"), docs.where("doc_id is not null").select("doc_id", "text")
