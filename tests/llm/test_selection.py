@@ -110,3 +110,20 @@ def test_neighbours_reach_high_recall_and_exact_scores(spark):
         right += len(set(np.argsort(-scores)[:10]) & set(own.vec_id))
     assert right >= 0.9 * 300 and found.query_id.nunique() == 30
     assert nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_neighbours_of_very_long_vectors_and_ties(spark):
+    long = [(0, [1e200, 0.0, 1.0]), (1, [1.0, 2.0, 3.0]), (2, [3.0, 2.0, 1.0]), (4, [3.0, 2.0, 1.0]), (3, [3.0, 2.0, 1.0]), (5, [-1.0, 0.0, 0.0])]
+    vectors = spark.createDataFrame(long, "vec_id long, embedding array<double>").selectExpr("*", "7 rank", "8 score")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest_neighbours(vectors, vectors.where("vec_id < 2"), k=4).collect()}
+    assert [found[0, i] for i in (1, 2, 3, 4)] == [(2, 3e200), (3, 3e200), (4, 3e200), (1, 1e200)]
+    assert [found[1, i] for i in (1, 2, 3, 4)] == [(0, 1e200), (2, 10.0), (3, 10.0), (4, 10.0)]
+
+
+def test_of_many_equal_neighbours_the_smallest_ids_come_first(spark):
+    rng = np.random.default_rng(3)
+    same = rng.standard_normal(8)
+    rows = [(i, (same if i % 2 else rng.standard_normal(8) / 9).tolist()) for i in rng.permutation(3000).tolist()]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), k=5).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 3), (2, 5), (3, 7), (4, 9), (5, 11)]

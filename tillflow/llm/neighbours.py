@@ -7,7 +7,7 @@ coarser hash); vectors that fall into enough windows are compared with the query
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,53 +15,92 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NEIGHBOURS = "query_id long, vec_id long, score double"
-PROJECTIONS = 128
-BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
-
-
-def _candidates(places: np.ndarray, order: np.ndarray, queries: np.ndarray, threshold: int, enough: int) -> list[np.ndarray]:
-    """For each query the rows that collide with it on at least ``threshold`` lines, once there are ``enough``.
-
-    ``places`` are the sorted places on each line, ``order`` the rows they belong to, and ``queries``
-    the queries' places on each line.
-    """
-    n, found = places.shape[1], [np.zeros(0, int)] * queries.shape[1]
-    hits, active, width = np.zeros((len(found), n), np.int32), np.arange(len(found)), places.std() / 3 + 1e-9
-    low = high = np.array([np.searchsorted(p, q) for p, q in zip(places, queries)])
-    while len(active):
-        near = queries[:, active]
-        lower = np.array([np.searchsorted(p, q - width) for p, q in zip(places, near)])
-        higher = np.array([np.searchsorted(p, q + width, "right") for p, q in zip(places, near)])
-        for k, q in enumerate(active):  # only what the wider windows add
-            new = [part for rows, a, b, c, d in zip(order, lower[:, k], low[:, k], high[:, k], higher[:, k]) for part in (rows[a:b], rows[c:d])]
-            hits[q] += np.bincount(np.concatenate(new), minlength=n)
-            found[q] = np.flatnonzero(hits[q] >= threshold)
-        more = np.array([len(found[q]) < min(enough, n) for q in active])
-        active, low, high, width = active[more], lower[:, more], higher[:, more], width * 1.2
-    return found
+PROJECTIONS = 96
+BLOCK_VECTORS, BLOCK_QUERIES = 8192, 8192
+#: Windows begin and end at places on a line between which lie so many vectors; a window grows by so much at a time.
+PLACES_APART, GROWTH = 64, 1.25
+QUERIES_AT_ONCE = 256
+
+
+class Lines:
+    """The vectors of a block in order on each line, with the set of those before every ``PLACES_APART``-th place, as bits."""
+
+    def __init__(self, places: np.ndarray):
+        rows, size = np.arange(len(places)), -(-len(places) // 64) * 8
+        order, steps = places.argsort(axis=0).T, -(-len(places) // PLACES_APART) + 1
+        self.places, self.before = np.take_along_axis(places.T, order, axis=1), np.zeros((len(order), steps, size), np.uint8)
+        for line, row in enumerate(order):
+            byte = (rows // PLACES_APART + 1) * size + row // 8  # a vector belongs to all sets from the next place on
+            bits = np.bincount(byte, 1 << (7 - row % 8), minlength=steps * size).astype(np.uint8)
+            np.bitwise_or.accumulate(bits.reshape(steps, size), axis=0, out=self.before[line])
+        self.before = self.before.view(np.uint64)
+
+    def windows(self, queries: np.ndarray, width: float) -> Iterator[np.ndarray]:
+        """For one line after the other, the set of vectors within ``width`` of each query, rounded to the next places."""
+        for line, (places, before) in enumerate(zip(self.places, self.before)):
+            low, high = np.searchsorted(places, queries[:, line] - width), np.searchsorted(places, queries[:, line] + width, "right")
+            yield before[-(-high // PLACES_APART)] ^ before[low // PLACES_APART]
+
+
+def held_by_at_least(sets: Iterable[np.ndarray], threshold: int, most: int) -> np.ndarray:
+    """The members of at least ``threshold`` of at most ``most`` sets of bits, which are counted as binary numbers side by side."""
+    top, levels, full = most.bit_length(), None, None
+    for s in sets:
+        if levels is None:  # counting starts so far below a power of two that the threshold reaches it
+            full = np.full_like(s, np.iinfo(np.uint64).max)
+            levels = [[full] if ((1 << top) - threshold) >> i & 1 else [] for i in range(top)] + [[], []]
+        level = 0
+        levels[0].append(s)
+        while len(levels[level]) == 3:
+            x, y, z = levels[level]
+            either = x ^ y
+            levels[level] = [either ^ z]
+            levels[level + 1].append((x & y) | (either & z))
+            level += 1
+    for level in range(top):
+        while len(levels[level]) > 1:
+            x, y = levels[level].pop(), levels[level].pop()
+            levels[level].append(x ^ y)
+            levels[level + 1].append(x & y)
+    return np.bitwise_or.reduce(levels[top]) if levels[top] else full & np.uint64(0)
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
-                 projections: int = PROJECTIONS, share: float = 0.15) -> pd.DataFrame:
+                 projections: int = PROJECTIONS, share: float = 0.3) -> pd.DataFrame:
     """The ``k`` rows with the largest inner product found for each query, its own row left out.
 
     Windows widen until ``share`` of the rows (10 ``k`` at least) collide on a third of the lines.
     An added component gives all vectors one length, so that a larger inner product means a shorter distance.
     """
     lines = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, projections))
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    placed = np.column_stack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))]) @ lines
-    order = placed.argsort(axis=0).T.copy()
-    places = np.take_along_axis(placed.T, order, axis=1)
-    lengths = np.sqrt(squares.max() / np.einsum("ij,ij->i", queries, queries))
-    at, out = (queries * lengths[:, None]) @ lines[:-1], []
-    candidates = _candidates(places, order, at.T, projections // 3, max(10 * k, int(share * len(ids))))
-    for query_id, query, found in zip(query_ids, queries, candidates):
-        found = found[ids[found] != query_id]
-        scores = vectors[found] @ query
-        best = np.lexsort((ids[found], -scores))[:k]
-        out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[found][best], "score": scores[best]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    largest = np.abs(vectors).max()
+    scaled = vectors / largest  # squares of very large components would be infinite
+    squares = np.einsum("ij,ij->i", scaled, scaled)
+    placed = np.column_stack([scaled, np.sqrt(np.maximum(squares.max() - squares, 0))]) @ lines
+    index, enough = Lines(placed), min(len(ids), max(10 * k, int(share * len(ids))))
+    directions = queries / np.abs(queries).max(axis=1, keepdims=True)
+    directions *= np.sqrt(squares.max() / np.einsum("ij,ij->i", directions, directions))[:, None]
+    at, out = directions @ lines[:-1], []
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        part = slice(start, start + QUERIES_AT_ONCE)
+        left, width = np.arange(len(at[part])), placed.std() * 0.6 + 1e-12
+        near = np.zeros((len(left), len(ids)), bool)
+        while len(left):
+            found = held_by_at_least(index.windows(at[part][left], width), -(-projections // 3), projections)
+            near[left] = np.unpackbits(found.view(np.uint8), axis=1, count=len(ids)).view(bool)
+            left, width = left[near[left].sum(axis=1) < enough], width * GROWTH
+        near &= ids != query_ids[part, None]
+        # whole blocks are multiplied faster than rows are picked; only rows that collide count
+        with np.errstate(over="ignore", invalid="ignore"):
+            order = np.where(near, directions[part] @ scaled.T, -np.inf)
+            last = np.partition(order, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+            enter = near & (order >= last[:, None] - 1e-9 * squares.max())  # all ties for the last place
+            for query_id, query, own in zip(query_ids[part], queries[part], enter):
+                rows = np.flatnonzero(own)
+                scores = np.einsum("ij,j->i", vectors[rows], query)
+                rows, scores = (x[np.lexsort((ids[rows], -scores))[:k]] for x in (rows, scores))
+                out.append((np.full(len(rows), query_id), ids[rows], scores))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
 
 
 def _searcher(k: int) -> Callable:
