@@ -16,11 +16,28 @@ from tillflow.llm.storage import WorkFolder
 SLOTS_PER_WINDOW = 16
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """The documents, each once, with ``row_id``: the ``doc_id``, or an id of their own for rows that share theirs or have none.
+
+    Of rows alike in all columns one stays.
+    """
+    shared = docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1 or _id is null").select("_id")
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    own = F.lit(-(1 << 62)) - F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 62))
+    return docs.join(shared, same, "left_anti").withColumn("row_id", F.col("doc_id")).union(
+        docs.join(shared, same, "left_semi").dropDuplicates().withColumn("row_id", own))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    scores = score_quality(spark, docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rejected = scores.where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that the quality classifier accepts, each once: of rows alike in all columns one stays.
+
+    Rows that share a ``doc_id`` but differ are judged each by its own text.
+    """
+    rows = with_row_ids(docs)
+    named = rows.select(F.col("row_id").alias("doc_id"), "text")
+    known = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    rejected = score_quality(spark, named, known).where("predicted = 0").select(F.col("doc_id").alias("row_id"))
+    return rows.join(rejected, "row_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,9 +49,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, which share most of their runs of five words."""
-    dropped = near_duplicates(spark, docs, width=5).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, which share most of their runs of five words.
+
+    Rows that share a ``doc_id`` but differ are documents of their own.
+    """
+    rows = with_row_ids(docs)
+    found = near_duplicates(spark, rows.select(F.col("row_id").alias("doc_id"), "text"), width=5)
+    dropped = found.where("not kept").select(F.col("doc_id").alias("row_id"))
+    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
