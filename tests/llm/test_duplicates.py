@@ -1,6 +1,7 @@
 """Near duplicates, repeated line blocks and passages against brute force."""
 
 import re
+from collections import Counter
 
 from tests.llm.corpus import frame, rows, words
 from tillflow.llm import near_duplicates as near_duplicates_module
@@ -98,17 +99,23 @@ def test_short_repeated_blocks_go_whole_and_single_lines_stay(spark):
     for _ in range(80):
         starts = [rng.randrange(58) for _ in range(4)]
         texts.append("\n".join(line for k in starts for line in [words(rng, 3), *pool[k:k + rng.randint(1, 3)]]))
-    texts += [texts[3], "a\n\nb", "c\n\nb", "x\nx\nx", "d\n\n\ne"]
+    texts += [texts[3], "a\n\nb", "c\n\nb", "x\nx\nx", "d\n\n\ne", "A\nB", "A\nB\nC", "B\nC\nX"]
+    times = Counter(pair for text in texts for pair in zip(text.split("\n"), text.split("\n")[1:]))
     seen, expected = set(), {}
     for i, text in enumerate(texts):
-        lines, gone = text.split("\n"), set()
+        lines, gone, kept = text.split("\n"), set(), set()
         for k, pair in enumerate(zip(lines, lines[1:])):
-            gone |= {k, k + 1} if pair in seen else set()
+            if pair in seen:
+                gone |= {k, k + 1}
+            elif times[pair] > 1 and pair != ("", ""):
+                kept |= {k, k + 1}
             seen |= {pair} - {("", "")}
+        gone -= kept
         expected[i] = ("\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone))
     found = remove_repeated_chunks(spark, frame(spark, [(i, t, "x", "s", 0) for i, t in enumerate(texts)])).collect()
     assert {r.doc_id: (r.text, r.removed_lines) for r in found} == expected
     assert expected[80] == ("", len(texts[3].split("\n")))
+    assert [expected[i][0] for i in (85, 86, 87)] == ["A\nB", "B\nC", "X"]
 
 
 def test_passages_are_found_inside_other_lines(spark):

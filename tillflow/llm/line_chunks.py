@@ -24,8 +24,8 @@ def line_pairs(text: Column) -> Column:
 def remove_repeated_chunks(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """All rows with repeated blocks of two or more lines cut from ``text``, and ``removed_lines``.
 
-    A line goes if it and a neighbour stand in the same order at an earlier place, by ``doc_id`` (nulls first) and line; so
-    each line stays where it comes first.  Pairs are found by hash and compared byte by byte before one is removed.  Two
+    A line goes if it and a neighbour stand in the same order at an earlier place, by ``doc_id`` (nulls first) and line.  Two
+    neighbours that recur later stay together where they come first, even if one of them could go with its other neighbour.  Pairs are found by hash and compared byte by byte before one is removed.  Two
     empty lines are no pair.  Null and empty texts stay as they are; a text with nothing but empty lines left
     becomes empty.  Rows alike in ``doc_id`` and ``text`` are treated alike.  A column named ``removed_lines`` is replaced;
     others are kept.
@@ -39,13 +39,15 @@ def remove_repeated_chunks(spark: SparkSession, docs: DataFrame) -> DataFrame:
     repeated = pairs.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last").drop("last")
     found = work.store(pairs.join(repeated, "hash"))
     originals = found.where("place = first").select("hash", F.col("pair").alias("original")).dropDuplicates(["hash"])
-    copies = found.where("place != first").join(originals, "hash").where("pair = original")
-    removed = copies.groupBy(F.col("place.row").alias("row")).agg(F.collect_set("place.at").alias("starts"))
-    removed = removed.select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"), F.col("starts").alias("_starts"))
+    known = found.join(originals, "hash").where("place = first or pair = original")
+    starts = lambda condition, name: F.collect_set(F.when(F.expr(condition), F.col("place.at"))).alias(name)
+    removed = known.groupBy(F.col("place.row").alias("row")).agg(starts("place != first", "_starts"), starts("place = first", "_firsts"))
+    removed = removed.where(F.size("_starts") > 0).select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"), "_starts", "_firsts")
     marked = docs.join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
 
     def rest(lines: Column) -> Column:
-        gone = F.concat("_starts", F.transform("_starts", lambda i: i + 1))
+        both = lambda starts: F.concat(starts, F.transform(starts, lambda i: i + 1))
+        gone = F.array_except(both("_starts"), both("_firsts"))
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i))
 
     lines = F.split("text", "\n")
