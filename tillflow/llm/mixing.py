@@ -69,8 +69,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str | None,
     block_documents = max(block_documents, ceil(sum(sizes.values()) / MOST_BLOCKS))
     slots = spark.createDataFrame(schedule({s: ceil(n / block_documents) for s, n in sizes.items()}, weights) if sizes else [],
                                   "_source string, _block long, _slot long")
-    ranked = rank_within(docs, ["source"], ["doc_id"], "_rank")
-    same = F.col("source").eqNullSafe(F.col("_source")) & (F.floor(F.col("_rank") / block_documents) == F.col("_block"))
+    name = lambda source: F.coalesce(F.concat(F.lit("="), source), F.lit(""))  # never null
+    ranked = rank_within(docs.withColumn("_name", name("source")), ["_name"], ["doc_id"], "_rank")
+    same = (F.col("_name") == name("_source")) & (F.floor(F.col("_rank") / block_documents) == F.col("_block"))
     placed = ranked.join(F.broadcast(slots), same)
     return (placed.select(*docs.columns, F.col("_slot").alias("mix_slot"), (F.col("_rank") % block_documents).alias("mix_offset"))
             .repartitionByRange("mix_slot", "mix_offset").sortWithinPartitions("mix_slot", "mix_offset"))

@@ -27,5 +27,6 @@ def rank_within(df: DataFrame, keys: list[str], order: list[str], rank: str, cou
         "_row", F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order)))
     same = F.col("_part") == F.col("_base_part")
     for i, k in enumerate(keys):
-        same &= F.col(k).eqNullSafe(F.col(f"_key{i}"))
+        # plain equality keeps the rows where they were numbered; for keys that may be null Spark would shuffle them again
+        same &= F.col(k).eqNullSafe(F.col(f"_key{i}")) if df.schema[k].nullable else F.col(k) == F.col(f"_key{i}")
     return numbered.join(bases, same).select(*df.columns, (F.col("_base") + F.col("_row") - 1).alias(rank))
