@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from tokenizers import Tokenizer
+
 from tests.llm.corpus import frame, rows, words
 from tillflow.llm.packing import best_fit, pack_documents
 from tillflow.llm.storage import WorkFolder
@@ -32,6 +34,13 @@ def test_ids_of_words_are_the_ids_of_the_text(name):
         assert encoder.encode(texts[at:at + 100]) == [whole(encoder, t) for t in texts[at:at + 100]]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_special_tokens_in_a_text_get_their_own_ids(name):
+    plain, texts = Tokenizer.from_file(tokenizer_file(name)), ["a b <|endoftext|> c", "x<|endoftext|>y\n z", "<|endoftext|>", "no  special\n"]
+    expected = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert WordTokenizer(tokenizer_file(name)).encode(texts) == expected
+
+
 def test_token_files_give_back_all_ids_in_order(spark):
     path, folder = tokenizer_file("byte_bpe_50k.json"), WorkFolder(spark, "test").path
     write_token_files(spark, frame(spark).repartition(3), folder, path)

@@ -26,13 +26,13 @@ WORDS_AT_ONCE = 200
 class WordTokenizer:
     """Encodes texts by their words, remembering the ids of up to ``max_words`` distinct words.
 
-    Ids are unsigned 32-bit little-endian integers.  Strings that spell a special
-    token, such as ``<|endoftext|>``, are ordinary text.
+    Ids are unsigned 32-bit little-endian integers.  A text that spells a special token, such as
+    ``<|endoftext|>``, is encoded in one piece, so that token gets its own id.
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
         self.known: dict[str, bytes | None] = {}
 
@@ -45,6 +45,9 @@ class WordTokenizer:
         out = []
         for text, own in zip(texts, parts):
             try:
+                if any(s in (text or "") for s in self.special):
+                    out.append(self._ids(text))
+                    continue
                 if LITERAL in (text or ""):
                     raise TypeError
                 out.append(b"".join(map(self.known.__getitem__, own)))
