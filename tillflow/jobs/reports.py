@@ -81,9 +81,9 @@ def sales_mart_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     # one row per date: materialise it once for both the warning and the caller
     shared_root(spark)
     report = R.sales_mart_reconcile(fact, hourly.read(), daily.read()).checkpoint()
-    bad = inconsistent_dates(report).select("date").limit(20).collect()
+    bad = inconsistent_dates(report).select("date").orderBy("date").collect()
     if bad:
-        log.warning("sales marts disagree on %d or more dates, first: %s", len(bad), [str(r[0]) for r in bad])
+        log.warning("sales marts disagree on %d dates: %s", len(bad), ", ".join(str(r[0]) for r in bad))
     return report
 
 
