@@ -61,3 +61,9 @@ def test_stored_partitioned_upsert_matches_model(spark, target, batch):
     assert got == model(target, batch, "upsert")
     table.load(b, "upsert")
     assert rows(table.read().select("id", "a", "b", "d")) == got
+
+
+def test_upsert_repairs_a_key_that_a_broken_load_left_twice(spark):
+    target = spark.createDataFrame([(1, "old", "kept"), (1, "new", "kept"), (2, "x", "y")], "id long, value string, other string")
+    batch = spark.createDataFrame([(1, "new")], "id long, value string")
+    assert sorted(map(tuple, load_upsert(target, batch, ["id"]).collect())) == [(1, "new", "kept"), (2, "x", "y")]

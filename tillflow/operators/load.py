@@ -82,7 +82,8 @@ def load_upsert(target: DataFrame, batch: DataFrame, keys: list[str],
     keep = [c for c in target.columns if c.lower() not in supplied and c not in keys]
     rows = one_per_key(batch, keys, order)
     if keep:
-        rows = rows.join(target.select(*keys, *keep), keys, "left")
+        # a load that broke off may have left a moved key in two partitions; the kept columns are the same in both
+        rows = rows.join(target.select(*keys, *keep).dropDuplicates(keys), keys, "left")
     rows = align_to_target(rows, target.schema)
     kept = target.join(rows.select(*keys), keys, "left_anti")
     return kept.unionByName(rows)
