@@ -20,26 +20,29 @@ CHUNK = re.compile(f"[{WHITE}]+(?![^{WHITE}])|[{WHITE}]?[^{WHITE}]+")
 SPACED_WORD = re.compile(f"[ \n][^{WHITE}]+", re.DOTALL)
 #: Starts a part that is to be taken as it stands; other parts lack the space before them.
 LITERAL = "\0"
-WORDS_AT_ONCE = 200
+WORDS_AT_ONCE = 50
 
 
 class WordTokenizer:
-    """Encodes texts by their words, remembering the ids of up to ``max_words`` distinct words.
+    """Encodes texts by their words, remembering the ids of distinct words.
 
+    After ``max_words`` words a new memory begins, and words that come up again move over from the last one,
+    so frequent words are encoded once and rare ones are forgotten.
     Ids are unsigned 32-bit little-endian integers.  A text that spells a special token, such as
     ``<|endoftext|>``, is encoded in one piece, so that token gets its own id.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 750_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
         self.known: dict[str, bytes | None] = {}
+        self.earlier: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
         if len(self.known) > self.max_words:
-            self.known = {}
+            self.known, self.earlier = {}, self.known
         parts = [(LITERAL + (t or "")).replace("\n", " \n").split(" ") for t in texts]
         self._learn(set().union(*parts).difference(self.known))
         out = []
@@ -60,7 +63,9 @@ class WordTokenizer:
     def _learn(self, parts: set[str]) -> None:
         spaced, chunks = [], []
         for part in parts:
-            if part[:1] == LITERAL:
+            if part in self.earlier:
+                self.known[part] = self.earlier[part]
+            elif part[:1] == LITERAL:
                 self.known[part] = self._ids(part[1:])
             elif SPACED_WORD.match(chunk := part if part[:1] == "\n" else " " + part):
                 spaced.append(part)
