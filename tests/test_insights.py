@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from statistics import median
 
 from pyspark.sql import functions as F
 
@@ -10,8 +11,10 @@ from tillflow.functions.exact import exact_fraction, wide_product
 from tillflow.jobs import attributes, insights, sales
 from tillflow.plans.forecast import outlet_forecast
 from tillflow.plans.menu import bought_together, menu_engineering, pair_counts
+from tillflow.plans.prices import menu_price_benchmark
+from tillflow.plans.profit import deal_out
 from tillflow.plans.sales import DAILY, OUTLET
-from tillflow.plans.staff import cashier_watch
+from tillflow.plans.staff import cashier_watch, shift_close
 from tillflow.schemas import SOURCE_TABLES
 from tillflow.sources.tables import Sources
 from tillflow.warehouse import Warehouse
@@ -108,3 +111,52 @@ def test_history_rerun_adds_nothing_and_open_versions_are_the_source(spark, smal
     source = Sources(spark, small).m_item_attribute
     current = again.where("is_current").select(*source.columns)
     assert current.exceptAll(source).isEmpty() and source.exceptAll(current).isEmpty()
+
+
+def test_amounts_are_dealt_out_whole(spark):
+    rng = random.Random(5)
+    groups = {g: (rng.choice([-1, 1]) * rng.randint(0, 10 ** rng.randint(1, 17)), [rng.randint(-2, 10 ** rng.randint(0, 17)) for _ in range(rng.randint(1, 7))])
+              for g in range(80)}
+    groups |= {90: (100, [1, 1, 1]), 91: (-101, [0, -5, 0]), 92: (7, [None]), 93: (0, [3, 4])}
+    rows = [(g, i, w, amount) for g, (amount, weights) in groups.items() for i, w in enumerate(weights)]
+    frame = spark.createDataFrame(rows, "g long, i long, w long, amount long").withColumn("amount", F.col("amount").cast("decimal(19,0)"))
+    got = {}
+    for r in deal_out(frame, ["amount"], "w", "g", "i").collect():
+        got.setdefault(r.g, {})[r.i] = int(r.amount)
+    for g, (amount, weights) in groups.items():
+        weights = [max(w or 0, 0) for w in weights]
+        weights = weights if any(weights) else [1] * len(weights)
+        exact = [Fraction(abs(amount) * w, sum(weights)) for w in weights]
+        shares = [int(x) for x in exact]
+        for i in sorted(range(len(weights)), key=lambda i: (shares[i] - exact[i], i))[:abs(amount) - sum(shares)]:
+            shares[i] += 1
+        assert [got[g][i] for i in range(len(weights))] == [x if amount > 0 else -x for x in shares]
+
+
+def test_line_profits_add_up_to_the_mart(spark, small):
+    f = "raw_mart_sales_dashboard_"
+    value = F.expr(" - ".join(f + c for c in ("sales_value", "mdr", "hpp_product", "hpp_addon", "commission")))
+    mart = sales.build_fact(spark, small).where(f"not {f}is_refund").select(F.col(f + "id_transaction").alias("id"), value.cast("decimal(38,8)").alias("profit"))
+    lines = insights.line_profit(spark, small).groupBy(F.col("id_transaction").alias("id")).agg(F.sum("profit").cast("decimal(38,8)").alias("profit"))
+    assert {r.id: r.profit for r in lines.collect()} == {r.id: r.profit for r in mart.collect()} != {}
+
+
+def test_a_pause_of_exactly_four_hours_is_within_a_shift(spark):
+    columns = ["id_transaction", "m_user_id_user", "m_cabang_id_cabang", "transaction_id_kasir_bayar", "status", "transaction_purpose",
+               "transaction_tgl_payment", "transaction_total", "transaction_kembalian"]
+    times = ["2024-01-05 20:00:00", "2024-01-06 00:00:00", "2024-01-06 04:00:00.000001", "2024-01-06 04:00:00.000001"]
+    header = table(spark, "pos_transaction", columns, [(str(i), "1", "2", "3", "1", "5", t, "10", "4") for i, t in enumerate(times)])
+    payments = table(spark, "transaction_has_payment_method", ["transaction_id_transaction", "payment_method_id_payment_method",
+                     "transaction_has_payment_method_value"], [("0", "1", "7"), ("0", "1", "7"), ("1", "2", "10")])
+    got = sorted((str(r.shift_start), str(r.shift_end), r.sales, r.sales_value, r.cash) for r in shift_close(header, payments).collect())
+    assert got == [(times[0], times[1], 2, 20, 10), (times[2], times[3], 2, 20, 0)]
+
+
+def test_median_price_of_even_and_odd_numbers_of_merchants(spark):
+    prices = {"tea": [5.0, 1.0, 5.0, 2.0], "rice": [3.0, 9.0, 4.0], "soup": [2.0, 2.0]}
+    rows = [(f"{d}{m}", m, f" {d.upper()}\t", [(None, p), (None, p + 1), (None, float("nan")), (None, 0.0)]) for d, ps in prices.items() for m, p in enumerate(ps)]
+    rows += [("x", 9, "None", [(None, 1.0)]), ("y", 9, None, [(None, 1.0)]), ("z", 9, "tea", None)]
+    frame = spark.createDataFrame(rows, "_id string, merchant_id long, name string, variants array<struct<sku string, price double>>")
+    frame = frame.select("*", F.lit(None).cast("boolean").alias("has_active_status"), F.lit(None).cast("timestamp").alias("updated_at"))
+    got = {(r.dish, r.merchant_id): (r.price, r.merchants, r.market_price, r.cheaper) for r in menu_price_benchmark(frame).collect()}
+    assert got == {(d, m): (p, len(ps), median(ps), sum(q < p for q in ps)) for d, ps in prices.items() for m, p in enumerate(ps)}

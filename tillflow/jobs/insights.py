@@ -1,4 +1,4 @@
-"""Reports for running the business: menu, staff, forecasts and restated taxes."""
+"""Reports for running the business: menu, prices, profit, staff, forecasts and restated taxes."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from tillflow.jobs import sales as J
 from tillflow.jobs import tax as TX
 from tillflow.plans import changes as CH
 from tillflow.plans import menu as M
+from tillflow.plans import prices as R
 from tillflow.plans import sales as S
 from tillflow.plans import staff as P
 from tillflow.plans import tax as X
 from tillflow.plans.forecast import outlet_forecast as forecast
+from tillflow.plans.profit import line_profit as profit_per_line
 from tillflow.sources.tables import Sources
 from tillflow.warehouse import Warehouse
 
@@ -41,6 +43,30 @@ def cashier_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.cashier_watch(Sources(spark, data_dir).pos_transaction)
 
 
+def shift_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each cashier's shifts began and ended, what was sold, and the cash that should be in the drawer."""
+    src = Sources(spark, data_dir)
+    return P.shift_close(src.pos_transaction, src.transaction_has_payment_method)
+
+
+def line_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit of each sale line; a sale's lines add up to its profit in the sales mart."""
+    src = Sources(spark, data_dir)
+    return profit_per_line(src.pos_transaction, src.transaction_detail, src.transaction_addon_detail,
+                           src.transaction_commission, src.transaction_has_payment_method)
+
+
+def promo_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers spend more with each kind of promotion than on comparable sales without one."""
+    src = Sources(spark, data_dir)
+    return R.promo_effect(src.pos_transaction, src.transaction_has_promo)
+
+
+def menu_price_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's price for a dish beside what all merchants charge for it."""
+    return R.menu_price_benchmark(Sources(spark, data_dir).item_documents)
+
+
 def outlet_forecast(spark: SparkSession, data_dir: str, first="2023-01-01", last="2024-06-02", days: int = 28) -> DataFrame:
     """Daily sales per outlet for the ``days`` after ``last``, learned from ``first`` to ``last``, beside the actual ones."""
     path = Warehouse.fresh(spark, "outlet_forecast").path("sales_daily")

@@ -1,11 +1,11 @@
-"""Staff reports: commission to pay, and cashiers who reverse unusually many sales."""
+"""Staff reports: commission to pay, cashiers who reverse unusually many sales, and the takings of each shift."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.scalars import SALE_PURPOSES, VALID_STATUS, after_epoch
+from tillflow.functions.scalars import CASH_METHOD, SALE_PURPOSES, VALID_STATUS, after_epoch
 from tillflow.operators.filters import commission_eligible, valid_sale
 from tillflow.schemas import MEASURE
 
@@ -56,3 +56,21 @@ def cashier_watch(header: DataFrame, least_reversed: int = 3, limit: int = 3) ->
     return cashiers.join(all_sales, month).select(
         "m_user_id_user", "cashier_id", "year", "month", "sales", "voids", "refunds",
         F.when((F.col("all_reversed") > 0) & (F.col("all_reversed") < F.col("all")), score).alias("score"), flagged.alias("flagged"))
+
+
+def shift_close(header: DataFrame, payments: DataFrame, pause: str = "4 hours") -> DataFrame:
+    """Each cashier's shifts: paid sales with no more than ``pause`` between one and the next, and the cash they should have brought in.
+
+    Change given and refunds are taken off the cash of sales that were paid in cash, at least in part.
+    """
+    paid = header.where(valid_sale() & F.col("transaction_tgl_payment").isNotNull() & F.col("transaction_id_kasir_bayar").isNotNull())
+    in_cash = payments.where(F.col("payment_method_id_payment_method") == CASH_METHOD).groupBy(
+        F.col("transaction_id_transaction").alias("id_transaction")).agg(F.sum("transaction_has_payment_method_value").alias("value"))
+    zero = F.lit(0)
+    cash = F.col("value") - F.coalesce("transaction_kembalian", zero) - F.coalesce("transaction_refund", zero)
+    shift = F.session_window("transaction_tgl_payment", pause)  # sessions that only touch are one
+    total = lambda c: F.coalesce(F.sum(c), zero).cast(MEASURE)
+    return paid.join(in_cash, "id_transaction", "left").groupBy(
+        "m_user_id_user", "m_cabang_id_cabang", F.col("transaction_id_kasir_bayar").alias("cashier_id"), shift.alias("shift")).agg(
+        F.min("transaction_tgl_payment").alias("shift_start"), F.max("transaction_tgl_payment").alias("shift_end"), F.count("*").alias("sales"),
+        total(F.when(~_refunded(), F.col("transaction_total"))).alias("sales_value"), total(cash).alias("cash")).drop("shift")
