@@ -61,6 +61,28 @@ def test_split_numbering_and_manifest(spark, folder):
     assert all(0 < r["row_count"] <= 200 for r in m)
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json", "parquet"])
+def test_long_rows_that_stand_together_keep_files_near_the_limit(spark, folder, fmt):
+    df = spark.range(0, 3000, 1, 5).select("id", F.repeat(F.lit("y"), F.when(F.col("id") < 300, 2000).otherwise(5).cast("int")).alias("pad"),
+                                           F.lit(1.5).cast("decimal(18,2)").alias("money"), F.expr("timestamp_ntz'2024-01-01 10:00:00'").alias("t"))
+    files = E.export_split(df, f"{folder}/long", fmt, max_bytes=50_000)
+    rows, ids = {"csv": lambda f: spark.read.option("header", True).csv(f), "json": spark.read.json, "parquet": spark.read.parquet}[fmt], []
+    for f in files:
+        own = [int(r["id"]) for r in rows(f).select("id").collect()]
+        assert own
+        ids += own
+        if fmt != "parquet":
+            assert os.path.getsize(f.removeprefix("file:")) < 50_000 + 2_200
+    assert ids == list(range(3000)) and len(files) >= 12
+
+
+def test_an_empty_split_export_has_no_files(spark, folder):
+    for fmt in ("csv", "json", "parquet"):
+        path = f"{folder}/none_{fmt}"
+        assert E.export_split(spark.createDataFrame([], "id long, a string"), path, fmt) == []
+        assert E.manifest(spark, path, fmt).count() == 0
+
+
 def test_dated_path_replace_rules(spark, folder):
     df = spark.createDataFrame([(1,)], "x int")
     path = E.export_dated(df, folder, "tax/daily/", "2023-10-01", "csv")

@@ -9,13 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterator
+from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions.cleanse import render_schema_json
 from tillflow.functions.scalars import instant_to_wall
+from tillflow.session import run_folder
 from tillflow.sources.tables import path_exists
 
 MIME = {"csv": "text/csv", "json": "application/json", "parquet": "application/octet-stream"}
@@ -114,12 +120,20 @@ def _encoded_length(df: DataFrame, fmt: str) -> Column:
     return F.octet_length(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})) + 1
 
 
-def rows_per_file(df: DataFrame, fmt: str, max_bytes: int) -> int:
-    """Rows that fit a byte limit, from the mean encoded row size (one aggregate pass)."""
-    mean = df.agg(F.avg(_encoded_length(df, fmt))).first()[0]
-    if not mean:
-        return 1
-    return max(1, int(max_bytes // mean))
+def _with_running_bytes(rows: DataFrame, size: Column) -> DataFrame:
+    """Add the task (``_part``) that computes a row, and the bytes of the task's rows before it (``_start``) and with it (``_end``)."""
+    sized = rows.select("*", F.lit(0).alias("_part"), F.lit(0).cast("long").alias("_start"), size.cast("long").alias("_end"))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            sizes = batch.column("_end")
+            ends = pc.add(pc.cumulative_sum(sizes), before)
+            own = {"_part": pa.array([part] * len(batch), pa.int32()), "_start": pc.subtract(ends, sizes), "_end": ends}
+            before = ends[-1].as_py() if len(batch) else before
+            yield pa.RecordBatch.from_arrays([own.get(n, batch.column(n)) for n in batch.schema.names], batch.schema.names)
+
+    return sized.mapInArrow(add_up, sized.schema)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -141,38 +155,45 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 
 def export_split(df: DataFrame, path: str, fmt: str = "csv", max_bytes: int = 1_900_000_000,
                  gzip: bool = False, prefix: str = "export") -> list[str]:
-    """Write numbered files that start anew near ``max_bytes``; empty files are left out.
+    """Write numbered files that start anew every ``max_bytes``, and return them; there are no empty files.
 
-    Spark starts a new file after ``maxRecordsPerFile`` rows, derived from
-    the mean encoded row size, so sizes are near (not exactly at) the limit.
-    Files are then numbered in name order.
+    The limit counts the encoded rows before compression (for Parquet, their size as JSON).  A running total over all
+    rows decides which file a row goes to, so long rows that stand together don't make a file larger: it exceeds the
+    limit by less than one row.  Rows keep their order, and the query runs once, into a staged copy.
     """
     spark = df.sparkSession
-    limit = rows_per_file(df, fmt, max_bytes)
-    data = widen_for_parquet(df) if fmt == "parquet" else df
-    w = data.write.mode("errorifexists").option("maxRecordsPerFile", limit)
-    if gzip and fmt != "parquet":
-        w = w.option("compression", "gzip")
-    if fmt == "csv":
-        w.options(header="true", **csv_options()).csv(path)
-    elif fmt == "json":
-        json_lines(data).write.mode("errorifexists").option("maxRecordsPerFile", limit) \
-            .option("compression", "gzip" if gzip else "none").text(path)
-    else:
-        w.parquet(path)
-    counts = {r["file_name"]: r["row_count"] for r in _file_counts(spark, path, fmt, df.schema).collect()}
-    fs, _ = _fs(spark, path)
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    numbered = []
-    ext = EXT[fmt] + (".gz" if gzip and fmt != "parquet" else "")
-    for f in data_files(spark, path):
-        if not counts.get(f.rsplit("/", 1)[-1]):
-            fs.delete(hpath(f), False)  # an empty file this export itself wrote
-            continue
-        target = f"{path.rstrip('/')}/{prefix}_{len(numbered):05d}.{ext}"
-        fs.rename(hpath(f), hpath(target))
-        numbered.append(target)
-    return numbered
+    rows = widen_for_parquet(df) if fmt == "parquet" else json_lines(df) if fmt == "json" else df
+    size = F.octet_length("line") + 1 if fmt == "json" else _encoded_length(rows, fmt)
+    staged = f"{run_folder(spark, 'split_export')}/rows"
+    fs, folder = _fs(spark, staged)
+    try:
+        sized = _with_running_bytes(rows, size)
+        sized.write.parquet(staged)
+        sized = spark.read.schema(sized.schema).parquet(staged)
+        earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = sized.groupBy("_part").agg(F.max("_end").alias("bytes"))  # one row for each task of the query
+        bases = parts.select("_part", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("_base"))
+        files = (parts.agg(F.sum("bytes")).first()[0] or 0) // max_bytes + 1
+        start = F.col("_base") + F.col("_start")
+        placed = sized.join(F.broadcast(bases), "_part").withColumn("_start", start)
+        file = F.call_function("div", F.col("_start"), F.lit(max_bytes)).cast("int")
+        w = (placed.repartitionById(files, file).sortWithinPartitions("_start").select(*rows.columns)
+             .write.mode("errorifexists").option("mapreduce.output.basename", f"{prefix}_file")
+             .option("compression", "snappy" if fmt == "parquet" else "gzip" if gzip else "none"))
+        if fmt == "csv":
+            w.options(header="true", **csv_options()).csv(path)
+        elif fmt == "json":
+            w.text(path)
+        else:
+            w.parquet(path)
+    finally:
+        fs.delete(folder, True)
+    written = data_files(spark, path)
+    if len(written) == 1 and _reader(spark, fmt, None)(written).isEmpty():
+        fs, file_path = _fs(spark, written[0])
+        fs.delete(file_path, False)  # of an empty export Spark writes one file
+        return []
+    return written
 
 
 def _reader(spark: SparkSession, fmt: str, schema: T.StructType | None):
@@ -181,7 +202,7 @@ def _reader(spark: SparkSession, fmt: str, schema: T.StructType | None):
         return (r.schema(schema) if schema is not None else r).csv
     if fmt == "json":
         return spark.read.text
-    return spark.read.parquet
+    return lambda files: spark.read.parquet(*files)
 
 
 def _file_counts(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None) -> DataFrame:
