@@ -3,8 +3,10 @@
 import pytest
 
 from tillflow.jobs import documents, reports, sales, tax
+from tillflow.operators import relational
 from tillflow.plans import sales as S
-from tillflow.sources.tables import read_mart_period
+from tillflow.sources.tables import Sources, read_mart_period
+from tillflow.streaming.streams import batch_headers
 from tillflow.warehouse import Warehouse
 
 
@@ -54,3 +56,14 @@ def test_mart_period_prunes_partitions(spark, small):
 
 def test_top_k_uses_group_limit(spark, small):
     assert "WindowGroupLimit" in plan(reports.top_products_per_merchant(spark, small))
+
+
+def test_growing_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    sales, lines = relational.dealt_by_key((spark.range(100), "id"), (spark.range(500), "id"))
+    assert sales.rdd.getNumPartitions() == lines.rdd.getNumPartitions() == 50
+
+
+def test_headers_of_a_batch_are_found_once(spark, small):
+    headers = batch_headers(Sources(spark, small).pos_transaction)
+    assert "Exchange" not in headers._jdf.queryExecution().executedPlan().toString()

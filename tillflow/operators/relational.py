@@ -7,15 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: A sort or an aggregate over so many narrow rows takes a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+
+
+def dealt_by_key(*tables: tuple[DataFrame, str]) -> list[DataFrame]:
+    """Tables to be joined by these keys, dealt out alike to so many tasks that none holds more as the tables grow."""
+    least = tables[0][0].sparkSession.sparkContext.defaultParallelism
+    tasks = max(least, *[-(-df.count() // ROWS_PER_TASK) for df, _ in tables])
+    return [df.repartition(tasks, key) for df, key in tables]
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (NULL lowest).
 
-    Implemented as ``max_by`` over a struct, a hash aggregate with a partial
+    Implemented as the greatest struct per key, an aggregate with a partial
     (map-side) step, so a key with many versions never lands in one task as a
     whole sorted group.  Remaining columns break ties, which makes the pick
-    deterministic.
+    deterministic.  Maps have no order, so rows with maps travel beside it.
     """
     others = [c for c in df.columns if c not in keys]
+    if not any("map<" in df.schema[c].dataType.simpleString() for c in others):
+        best = F.max(F.struct(*[o.alias(f"__order_{i}") for i, o in enumerate(order)], *[F.col(c) for c in others]))
+        return df.groupBy(*keys).agg(best.alias("__row")).select(*[c if c in keys else F.col(f"__row.{c}").alias(c) for c in df.columns])
     ordering = F.struct(*[o for o in order], *[F.col(c) for c in others
                                                if not isinstance(df.schema[c].dataType, (T.MapType,))])
     payload = F.struct(*[F.col(c) for c in others])

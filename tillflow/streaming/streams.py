@@ -25,6 +25,7 @@ from tillflow.plans import documents as D
 from tillflow.plans import sales as S
 from tillflow.plans import tax as X
 from tillflow.schemas import ITEM_DOCUMENTS, M_ITEM_ATTRIBUTE, POS_TRANSACTION
+from tillflow.session import run_folder
 from tillflow.sources.tables import Sources
 from tillflow.warehouse import Warehouse
 
@@ -60,6 +61,14 @@ def newest_headers(batch: DataFrame) -> DataFrame:
     return latest_per_key(batch, ["id_transaction"], [F.col("updatedate")])
 
 
+def batch_headers(batch: DataFrame) -> DataFrame:
+    """The newest headers of a batch, found once and stored: every child table is matched with them."""
+    newest = newest_headers(batch)
+    path = f"{run_folder(batch.sparkSession, 'batch_headers')}/newest"
+    newest.write.parquet(path)
+    return batch.sparkSession.read.schema(newest.schema).parquet(path)
+
+
 def stream_sales_fact(spark: SparkSession, landing: str, data_dir: str, wh: Warehouse, checkpoint: str,
                       files_per_batch: int = 1, rollup: bool = False) -> None:
     """Upsert the facts of arriving headers; with ``rollup`` also rewrite the touched mart dates."""
@@ -68,8 +77,8 @@ def stream_sales_fact(spark: SparkSession, landing: str, data_dir: str, wh: Ware
     commissions, payments = src.transaction_commission, src.transaction_has_payment_method
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        fact = S.sales_fact(newest_headers(batch), lines, addons, commissions, payments, restrict=True)
         table = wh.table("sales_fact")
+        fact = S.sales_fact(batch_headers(batch), lines, addons, commissions, payments, restrict=True)
         table.load(fact, UPSERT, unique_by_construction=True)
         if rollup and table.last_touched:
             rebuild_sales_dates(wh, [t[0] for t in table.last_touched])
@@ -93,9 +102,8 @@ def stream_tax_daily(spark: SparkSession, landing: str, data_dir: str, wh: Wareh
     lines, extensions = src.transaction_detail, src.transaction_detail_extend
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        fact = X.tax_fact(newest_headers(batch), lines, extensions, restrict=True)
         table = wh.table("tax_fact")
-        table.load(fact, UPSERT, unique_by_construction=True)
+        table.load(X.tax_fact(batch_headers(batch), lines, extensions, restrict=True), UPSERT, unique_by_construction=True)
         if table.last_touched:
             dates = [t[0] for t in table.last_touched]
             stored = wh.table("tax_fact").read().where(F.col(X.FACT + "date").isin(*dates))
@@ -110,7 +118,7 @@ def stream_compliment(spark: SparkSession, landing: str, data_dir: str, wh: Ware
     promos = Sources(spark, data_dir).transaction_has_promo
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        wh.table("compliment").load(C.compliment_fact(newest_headers(batch), promos, restrict=True), UPSERT,
+        wh.table("compliment").load(C.compliment_fact(batch_headers(batch), promos, restrict=True), UPSERT,
                                     unique_by_construction=True)
 
     run_until_caught_up(read_landing(spark, landing, POS_TRANSACTION, files_per_batch), apply, checkpoint)
