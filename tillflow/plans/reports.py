@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.filters import valid_sale
+from tillflow.operators.relational import dealt_by_key
 from tillflow.plans import sales as S
 from tillflow.schemas import MEASURE
 
@@ -82,13 +83,21 @@ def valid_lines(header: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def product_sales(header: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per product and month: quantity, gross sales, lines and distinct transactions."""
-    return (valid_lines(header, lines)
-            .groupBy("m_product_id_product", *_ym(F.col("transaction_tgl")))
+    """Per product and month: quantity, gross sales, lines and distinct transactions.
+
+    Lines are summed per transaction first, where the join has brought them together, so transactions are counted
+    without a second shuffle of all lines.
+    """
+    sale, measures = "transactions_id_transaction", ["transaction_detail_jumlah", "transaction_detail_total_price"]
+    header = header.select("id_transaction", "m_user_id_user", "transaction_tgl", "status", "transaction_purpose")
+    header, lines = dealt_by_key((header, "id_transaction"), (lines.select(sale, "m_product_id_product", *measures), sale))
+    per_sale = (valid_lines(header, lines)
+                .groupBy(sale, "m_product_id_product", *_ym(F.col("transaction_tgl")))
+                .agg(*[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("lines")))
+    return (per_sale.groupBy("m_product_id_product", "year", "month")
             .agg(F.sum("transaction_detail_jumlah").cast(MEASURE).alias("quantity"),
                  F.sum("transaction_detail_total_price").cast(MEASURE).alias("gross_sales"),
-                 F.count(F.lit(1)).alias("lines"),
-                 F.countDistinct("transactions_id_transaction").alias("transactions")))
+                 F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("transactions")))
 
 
 def top_products_per_merchant(header: DataFrame, lines: DataFrame, k: int = 5) -> DataFrame:
