@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.scalars import after_epoch, json_object
 from tillflow.operators.filters import valid_sale
+from tillflow.operators.relational import dealt_by_key
 
 HEADER_RULES = ["epoch_time", "bad_type_detail", "null_refund", "null_receipt", "paid_before_sale"]
 
@@ -52,9 +53,10 @@ def orphan_children(children: dict[str, tuple[DataFrame, str]], parents: dict[st
     parts = []
     for name, (rows, fk, parent) in children.items():
         ids = parents[parent].withColumnRenamed(parents[parent].columns[0], fk)
-        lost = rows.select(fk).join(ids, fk, "left_anti")
-        parts.append(lost.groupBy(F.col(fk).alias("parent_id")).agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("child_table"), "parent_id", "rows"))
+        rows, ids = dealt_by_key((rows.select(fk), fk), (ids, fk))
+        # counted before the join, so that many rows of one lost parent are not sorted
+        counted = rows.groupBy(fk).agg(F.count(F.lit(1)).alias("rows")).join(ids, fk, "left_anti")
+        parts.append(counted.select(F.lit(name).alias("child_table"), F.col(fk).alias("parent_id"), "rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
