@@ -130,3 +130,9 @@ def test_derived_partitions_rebuild_only_touched(spark):
     assert [d for d in before if before[d] != after[d]] == ["b=1"]
     assert rows(table.read()) == [(i, "y" if i == 5 else "x") for i in range(8)]
     assert table.read().columns == ["id", "a"]
+
+
+def test_keys_are_not_gathered_on_the_driver(spark):
+    rows = spark.createDataFrame([(1, "a")], "id long, v string")
+    plan = load_upsert(rows, rows.select("id"), ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

@@ -1,8 +1,8 @@
 """Keyed load semantics as pure DataFrame functions.
 
 Each takes the current target and a batch and returns the new target.  They
-never collect rows: key matching is a join, so the work is spread over the
-cluster by key.  ``tillflow.operators.store`` applies them to stored tables.
+never collect rows: key matching is a sort-merge join, so the work is spread
+over the cluster by key, and keys don't pass through the Spark driver.  ``tillflow.operators.store`` applies them to stored tables.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def load_insert_ignore(target: DataFrame, batch: DataFrame, keys: list[str],
                        order: list[Column] | None = None) -> DataFrame:
     """Insert batch rows whose key the target lacks; existing target rows win."""
     fresh = one_per_key(align_to_target(batch, target.schema), keys, order)
-    fresh = fresh.join(target.select(*keys), keys, "left_anti")
+    fresh = fresh.join(target.select(*keys).hint("merge"), keys, "left_anti")
     return target.unionByName(fresh)
 
 
@@ -67,7 +67,7 @@ def load_replace(target: DataFrame, batch: DataFrame, keys: list[str],
                  order: list[Column] | None = None) -> DataFrame:
     """A matched key's whole row is replaced; target columns the batch lacks become NULL."""
     rows = one_per_key(align_to_target(batch, target.schema), keys, order)
-    kept = target.join(rows.select(*keys), keys, "left_anti")
+    kept = target.join(rows.select(*keys).hint("merge"), keys, "left_anti")
     return kept.unionByName(rows)
 
 
@@ -83,9 +83,9 @@ def load_upsert(target: DataFrame, batch: DataFrame, keys: list[str],
     rows = one_per_key(batch, keys, order)
     if keep:
         # a load that broke off may have left a moved key in two partitions; the kept columns are the same in both
-        rows = rows.join(target.select(*keys, *keep).dropDuplicates(keys), keys, "left")
+        rows = rows.join(target.select(*keys, *keep).dropDuplicates(keys).hint("merge"), keys, "left")
     rows = align_to_target(rows, target.schema)
-    kept = target.join(rows.select(*keys), keys, "left_anti")
+    kept = target.join(rows.select(*keys).hint("merge"), keys, "left_anti")
     return kept.unionByName(rows)
 
 
