@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillflow.operators.load import KeyRuleError, load_append, load_insert_ignore, load_replace, load_upsert
 from tillflow.operators.store import StoredTable
@@ -132,6 +133,18 @@ def test_derived_partitions_rebuild_only_touched(spark):
     assert table.read().columns == ["id", "a"]
 
 
+def test_new_keys_leave_stored_files_alone(spark, tmp_path):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T.IntegerType())])
+    t = StoredTable(spark, str(tmp_path / "t"), schema, ["id"], ["day"])
+    t.load(spark.createDataFrame([(1, 1), (2, 2)], schema), "upsert")
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "t").rglob("*.parquet")}
+    t.load(spark.createDataFrame([(3, 1), (4, 3)], schema), "upsert")
+    assert all(f.exists() and f.stat().st_mtime_ns == at for f, at in before.items())
+    assert sorted(t.last_touched) == [(1,), (3,)]
+    t.load(spark.createDataFrame([(1, 3), (5, 1)], schema), "upsert")  # 1 moves to another partition
+    assert sorted(map(tuple, t.read().collect())) == [(1, 3), (2, 2), (3, 1), (4, 3), (5, 1)]
+
+
 def test_keys_are_not_gathered_on_the_driver(spark):
     rows = spark.createDataFrame([(1, "a")], "id long, v string")
     plan = load_upsert(rows, rows.select("id"), ["id"])._jdf.queryExecution().executedPlan().toString()

@@ -9,8 +9,9 @@ reading.  Every load therefore stages first and publishes second:
 2. for a partitioned target, only the partitions the batch touches are
    rebuilt: the batch's own partitions plus those where the target holds one
    of the batch's keys (so a key that moved date leaves its old partition);
-3. the rebuilt partitions are staged, then published with a dynamic
-   partition overwrite; untouched partitions are never read or written.
+3. the rebuilt partitions are published with a dynamic partition overwrite;
+   untouched partitions are never read or written.  A batch of new keys only
+   is appended, so a growing table is not rewritten for each arrival.
 
 An empty batch leaves the target untouched.  One writer per table is assumed.
 Staging folders are created by the load itself and removed when it ends.
@@ -116,7 +117,7 @@ class StoredTable:
         try:
             _write(batch.observe(obs, F.count(F.lit(1)).alias("rows")), stage_batch,
                    self.partition_cols if direct else None)
-            rows = _observed_rows(obs, lambda: read_stored(spark, stage_batch, batch.schema).count())
+            rows = int(_observed(obs, "rows", lambda: read_stored(spark, stage_batch, batch.schema).count()))
             self.last_touched = []
             if rows == 0:
                 return 0
@@ -189,10 +190,15 @@ class StoredTable:
         if bounds is not None and bounds[0] is not None:
             # keys rise with arrival, so the batch's key range skips most target row groups
             candidates = target.where(F.col(self.keys[0]).between(F.lit(bounds[0]), F.lit(bounds[1])))
-        moved = candidates.join(staged.select(*self.keys).distinct(), self.keys, "left_semi").select(*cols)
         # partition values are bounded by the table layout (dates), never by row count
-        touched = [tuple(r) for r in staged.select(*cols).union(moved).distinct().collect()]
+        held = [tuple(r) for r in
+                candidates.join(staged.select(*self.keys).hint("merge"), self.keys, "left_semi").select(*cols).distinct().collect()]
+        touched = list({*self.last_touched, *held})
         self.last_touched = touched
+        if not held and order is None:
+            # only new keys: no stored row changes.  If this breaks off, the next load finds the keys and repairs their partitions
+            _write(self._aligned(staged), self.path, cols, mode="append")
+            return
         self.replace_partitions_from(
             apply_mode(mode, target.where(_partition_in(cols, touched)), staged, self.keys, order), touched)
 
@@ -223,24 +229,19 @@ class StoredTable:
         a moved key stands in both; running the load again finds and repairs both partitions.
         """
         cols = self.partition_cols
-        stage_result = self._staging("partitions")
-        try:
-            _write(self._aligned(rows), stage_result, cols)
-            if path_exists(self.spark, stage_result):
-                fresh = self.spark.read.schema(self.schema).option("basePath", stage_result).parquet(stage_result)
-                written = {tuple(r) for r in fresh.select(*cols).distinct().collect()}
-                if written:
-                    (fresh.select(*self.schema.fieldNames()).write.mode("overwrite")
-                     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(self.path))
-            else:
-                written = set()
-            for values in touched or []:
-                if tuple(values) not in written:
-                    folder = _partition_folder(self.path, cols, values)
-                    if path_exists(self.spark, folder):
-                        self.spark.createDataFrame([], self._data_schema()).write.mode("overwrite").parquet(folder)
-        finally:
-            _remove_own(self.spark, stage_result)
+        rows, obs = self._aligned(rows), Observation(f"partitions-{uuid.uuid4().hex}")
+        # Spark writes the new partitions beside the table and puts them in place when all are complete
+        seen = rows.observe(obs, F.collect_set(F.struct(*cols)).alias("partitions"))
+        (seen.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*cols).parquet(self.path))
+        if not touched:
+            return
+        written = {tuple(r) for r in _observed(obs, "partitions", lambda: rows.select(*cols).distinct().collect())}
+        for values in touched:
+            if tuple(values) not in written:
+                folder = _partition_folder(self.path, cols, values)
+                if path_exists(self.spark, folder):
+                    self.spark.createDataFrame([], self._data_schema()).write.mode("overwrite").parquet(folder)
 
     def overwrite_partitions(self, rows: DataFrame, touched: list[tuple] | None = None) -> None:
         """Replace whole partitions by ``rows``; other partitions stay as they are."""
@@ -251,13 +252,13 @@ class StoredTable:
         self.replace_partitions_from(rows, touched)
 
 
-def _observed_rows(obs: Observation, recount) -> int:
-    """Rows counted while writing; an empty input whose plan Spark skipped entirely is recounted."""
+def _observed(obs: Observation, name: str, recount):
+    """A value noted while writing; an empty input whose plan Spark skipped entirely is looked at again."""
     try:
         metrics = obs.get
     except Exception:
-        return int(recount())
-    return int(metrics["rows"]) if metrics and metrics.get("rows") is not None else int(recount())
+        return recount()
+    return metrics[name] if metrics and metrics.get(name) is not None else recount()
 
 
 def _listed_partitions(spark: SparkSession, path: str, cols: list[str], schema: T.StructType) -> list[tuple]:
