@@ -136,6 +136,14 @@ def _with_running_bytes(rows: DataFrame, size: Column) -> DataFrame:
     return sized.mapInArrow(add_up, sized.schema)
 
 
+def rows_per_file(df: DataFrame, fmt: str, max_bytes: int) -> int:
+    """Rows that fit a byte limit, from the mean encoded row size (one aggregate pass)."""
+    mean = df.agg(F.avg(_encoded_length(df, fmt))).first()[0]
+    if not mean:
+        return 1
+    return max(1, int(max_bytes // mean))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
