@@ -67,3 +67,9 @@ def test_growing_tables_are_dealt_to_more_tasks(spark, monkeypatch):
 def test_headers_of_a_batch_are_found_once(spark, small):
     headers = batch_headers(Sources(spark, small).pos_transaction)
     assert "Exchange" not in headers._jdf.queryExecution().executedPlan().toString()
+
+
+def test_child_tables_of_one_merchant_are_matched_without_sorting(spark, small):
+    text = sales.sales_fact_merchant(spark, small)._jdf.queryExecution().executedPlan().toString()
+    matches = [line for line in text.splitlines() if "LeftSemi" in line]
+    assert matches and all("ShuffledHashJoin" in line for line in matches)

@@ -85,6 +85,8 @@ class HeaderIds:
     A run window selects transactions that arrived close together, and ids
     rise with arrival, so the id range turns into a pushed-down Parquet
     predicate that skips the row groups of other days before the semi join.
+    Without a range whole child tables are matched.  A task then keeps its
+    share of the ids in a hash table, so that it need not sort the children.
     """
 
     def __init__(self, headers: DataFrame, with_range: bool):
@@ -100,7 +102,10 @@ class HeaderIds:
             if lo is None:
                 return child.limit(0)
             child = child.where(F.col(fk).between(F.lit(lo), F.lit(hi)))
-        return child.join(self.ids.withColumnRenamed("id_transaction", fk), fk, "left_semi")
+        return self._matched(child, self.ids.withColumnRenamed("id_transaction", fk), fk)
+
+    def _matched(self, child: DataFrame, ids: DataFrame, fk: str) -> DataFrame:
+        return child.join(ids if self.bounds is not None else ids.hint("shuffle_hash"), fk, "left_semi")
 
     def restrict_by_line(self, child: DataFrame, lines: DataFrame) -> DataFrame:
         """Rows of a line's child table that belong to ``lines``, read by the range of line ids where one is worth it."""
@@ -111,7 +116,7 @@ class HeaderIds:
             if lo is None:
                 return child.limit(0)
             child = child.where(F.col(fk).between(F.lit(lo), F.lit(hi)))
-        return child.join(ids, fk, "left_semi")
+        return self._matched(child, ids, fk)
 
 
 def _restrict(child: DataFrame, fk: str, ids) -> DataFrame:
