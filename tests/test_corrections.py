@@ -44,3 +44,20 @@ def test_a_batch_that_broke_off_is_completed_by_the_next_run(spark, tmp_path, mo
     daily = sorted(map(str, wh.table("sales_daily").read().collect()))
     assert daily == sorted(map(str, S.sales_daily(fact).collect())) and len(daily) == 2
     assert [r.delivery_no for r in corrections.malformed_changes(wh).read().collect()] == [3]
+
+
+def test_dates_are_rewritten_once_for_all_micro_batches_of_a_run(spark, tmp_path, monkeypatch):
+    data = str(tmp_path)
+    for name in ("transaction_detail", "transaction_addon_detail", "transaction_commission", "transaction_has_payment_method"):
+        spark.createDataFrame([], SOURCE_TABLES[name]).write.parquet(f"{data}/{name}.parquet")
+    table(spark, "pos_transaction", HEADER, [sale(1, 1, 10), sale(2, 1, 20)]).write.parquet(f"{data}/pos_transaction.parquet")
+    wh, rewritten, rebuild = Warehouse.fresh(spark, "corrections_test"), [], corrections.rebuild_sales_dates
+    monkeypatch.setattr(corrections, "rebuild_sales_dates", lambda wh, dates: (rewritten.append(sorted(map(str, dates))), rebuild(wh, dates)))
+    for change in (("1", "50", "update", *sale(1, 2, 11)), ("2", "51", "update", *sale(1, 3, 12)), ("3", "52", "update", *sale(2, 1, 21))):
+        table(spark, "transaction_changes", FEED, [change]).coalesce(1).write.mode("append").parquet(wh.path("landing"))
+    for _ in range(2):
+        corrections.stream_corrections(spark, wh.path("landing"), data, wh, wh.path("checkpoint"))
+    assert rewritten == [["2024-01-01", "2024-01-03"]]
+    daily = {str(r[S.DAILY + "date"]): int(r[S.DAILY + "sales_value"]) for r in wh.table("sales_daily").read().collect()}
+    assert daily == {"2024-01-01": 21, "2024-01-03": 12}
+    assert corrections.waiting_changes(wh).read().isEmpty()

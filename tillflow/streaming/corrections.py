@@ -1,9 +1,11 @@
 """Keep the sales marts right while corrections of stored sales arrive.
 
 The feed may deliver changes late, twice or out of order.  So the table ``applied_changes`` remembers the log position
-last applied to each header, deletions included, and older changes are passed over.  A micro-batch is applied in steps
-that can all be repeated: note the dates it touches, replace the facts, rewrite those dates of the marts, and remember
-the positions last.  If it breaks off, the next run repeats it whole, with the dates noted before.
+last applied to each header, deletions included, and older changes are passed over.  Corrections concern sales of all
+dates, so micro-batches are stored first and applied together once the stream has caught up; each date is then rewritten
+once a run, not once a micro-batch.  They are applied in steps that can all be repeated: note the dates they touch,
+replace the facts, rewrite those dates of the marts, remember the positions, and empty the store of waiting changes last.
+If a run breaks off, the next one repeats these steps whole, with the dates noted before.
 """
 
 from __future__ import annotations
@@ -37,8 +39,13 @@ def malformed_changes(wh: Warehouse) -> StoredTable:
     return wh.table("malformed_changes", T.StructType([*TRANSACTION_CHANGES.fields, BATCH]), None, ["batch"])
 
 
+def waiting_changes(wh: Warehouse) -> StoredTable:
+    """Well-formed changes that have yet to be applied, by micro-batch."""
+    return wh.table("waiting_changes", T.StructType([*TRANSACTION_CHANGES.fields, BATCH]), None, ["batch"])
+
+
 def touched_dates(wh: Warehouse) -> StoredTable:
-    """Business dates that each micro-batch changes."""
+    """Business dates that applied changes touch, by the last micro-batch applied with them."""
     return wh.table("touched_dates", T.StructType([T.StructField("date", T.DateType()), BATCH]), None, ["batch"])
 
 
@@ -52,31 +59,47 @@ def load_sales_marts(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
     wh.table("sales_daily").overwrite_partitions(S.daily_from_hourly(wh.table("sales_hourly").read()))
 
 
-def apply_corrections(spark: SparkSession, changes: DataFrame, batch: int, data_dir: str, wh: Warehouse) -> None:
-    """Apply one micro-batch of changes to the stored facts and marts; repeating it changes nothing."""
+def receive_corrections(changes: DataFrame, batch: int, wh: Warehouse) -> None:
+    """Store one micro-batch of changes until they are applied, malformed ones aside; repeating it changes nothing."""
     number = F.lit(batch).cast("long").alias("batch")
     malformed_changes(wh).overwrite_partitions(changes.where(~CH.well_formed()).select("*", number), [(batch,)])
+    waiting_changes(wh).overwrite_partitions(changes.where(CH.well_formed()).select("*", number), [(batch,)])
+
+
+def apply_waiting(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
+    """Apply all waiting changes to the stored facts and marts, each touched date once; repeating it changes nothing."""
+    waiting = waiting_changes(wh)
+    batches = sorted(r.batch for r in waiting.read().select("batch").distinct().collect())
+    if not batches:
+        return
     applied, path = applied_changes(wh), f"{run_folder(spark, 'corrections')}/newest"
     position = F.struct("log_position", "delivery_no")
-    newest = CH.newest_changes(changes)
+    newest = CH.newest_changes(waiting.read().drop("batch"))
     known = applied.read().select(CH.KEY, position.alias("known"))
     newest.join(known, CH.KEY, "left").where(F.col("known").isNull() | (position >= F.col("known"))).drop("known").write.parquet(path)
     newest = spark.read.schema(newest.schema).parquet(path)
-    if newest.isEmpty():
-        return
-    src, facts, key = Sources(spark, data_dir), wh.table("sales_fact"), S.FACT + "id_transaction"
-    fact = S.sales_fact(CH.headers_after(newest), src.transaction_detail, src.transaction_addon_detail,
-                        src.transaction_commission, src.transaction_has_payment_method, restrict=True)
-    ids = newest.select(F.col(CH.KEY).alias(key))
-    low, high = ids.agg(F.min(key), F.max(key)).first()
-    before = facts.read().where(F.col(key).between(low, high)).join(ids, key, "left_semi")
-    after = CH.headers_after(newest).select(F.to_date("transaction_tgl").alias("date"))
-    dates = before.select(F.col(S.FACT + "date").alias("date")).union(after).distinct()
-    touched_dates(wh).load(dates.select("date", number), "append")
-    facts.replace_keys(ids, fact)
-    rebuild_sales_dates(wh, [r.date for r in touched_dates(wh).read().where(F.col("batch") == batch).select("date").distinct().collect()])
-    group = F.floor(F.col(CH.KEY) / IDS_PER_GROUP).alias("id_group")
-    applied.load(newest.select(CH.KEY, "log_position", "delivery_no", group), "replace", unique_by_construction=True)
+    if not newest.isEmpty():
+        src, facts, key = Sources(spark, data_dir), wh.table("sales_fact"), S.FACT + "id_transaction"
+        fact = S.sales_fact(CH.headers_after(newest), src.transaction_detail, src.transaction_addon_detail,
+                            src.transaction_commission, src.transaction_has_payment_method, restrict=True)
+        ids = newest.select(F.col(CH.KEY).alias(key))
+        low, high = ids.agg(F.min(key), F.max(key)).first()
+        before = facts.read().where(F.col(key).between(low, high)).join(ids, key, "left_semi")
+        after = CH.headers_after(newest).select(F.to_date("transaction_tgl").alias("date"))
+        dates = before.select(F.col(S.FACT + "date").alias("date")).union(after).distinct()
+        touched_dates(wh).load(dates.select("date", F.lit(batches[-1]).cast("long").alias("batch")), "append")
+        facts.replace_keys(ids, fact)
+        noted = touched_dates(wh).read().where(F.col("batch").isin(batches))
+        rebuild_sales_dates(wh, [r.date for r in noted.select("date").distinct().collect()])
+        group = F.floor(F.col(CH.KEY) / IDS_PER_GROUP).alias("id_group")
+        applied.load(newest.select(CH.KEY, "log_position", "delivery_no", group), "replace", unique_by_construction=True)
+    waiting.overwrite_partitions(spark.createDataFrame([], waiting.schema), [(b,) for b in batches])
+
+
+def apply_corrections(spark: SparkSession, changes: DataFrame, batch: int, data_dir: str, wh: Warehouse) -> None:
+    """Apply one micro-batch of changes, and any still waiting, to the stored facts and marts at once."""
+    receive_corrections(changes, batch, wh)
+    apply_waiting(spark, data_dir, wh)
 
 
 def stream_corrections(spark: SparkSession, landing: str, data_dir: str, wh: Warehouse, checkpoint: str,
@@ -88,7 +111,9 @@ def stream_corrections(spark: SparkSession, landing: str, data_dir: str, wh: War
     if not wh.table("sales_daily").exists():
         load_sales_marts(spark, data_dir, wh)
 
-    def apply(changes: DataFrame, batch: int) -> None:
-        apply_corrections(spark, changes, batch, data_dir, wh)
+    def receive(changes: DataFrame, batch: int) -> None:
+        receive_corrections(changes, batch, wh)
 
-    run_until_caught_up(read_landing(spark, landing, TRANSACTION_CHANGES, files_per_batch), apply, checkpoint)
+    apply_waiting(spark, data_dir, wh)  # what a run that broke off has left
+    run_until_caught_up(read_landing(spark, landing, TRANSACTION_CHANGES, files_per_batch), receive, checkpoint)
+    apply_waiting(spark, data_dir, wh)
