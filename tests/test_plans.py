@@ -1,12 +1,13 @@
 """Plan checks: filters reach the scan, periods prune partitions, no Python UDF or Cartesian product."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillflow.jobs import documents, reports, sales, tax
 from tillflow.operators import relational
 from tillflow.plans import sales as S
 from tillflow.sources.tables import Sources, read_mart_period
-from tillflow.streaming.streams import batch_headers
+from tillflow.streaming.streams import batch_headers, newest_headers
 from tillflow.warehouse import Warehouse
 
 
@@ -69,6 +70,13 @@ def test_headers_of_a_batch_are_found_once(spark, small):
     assert "Exchange" not in headers._jdf.queryExecution().executedPlan().toString()
 
 
+def test_headers_that_arrive_once_are_not_shuffled(spark, small):
+    headers = Sources(spark, small).pos_transaction.limit(50).localCheckpoint()
+    assert "Exchange" not in plan(newest_headers(headers))
+    older = headers.limit(5).withColumn("updatedate", F.expr("updatedate - interval 1 day"))
+    assert sorted(map(str, newest_headers(headers.union(older)).collect())) == sorted(map(str, headers.collect()))
+
+
 def test_child_tables_of_one_merchant_are_matched_without_sorting(spark, small):
     text = sales.sales_fact_merchant(spark, small)._jdf.queryExecution().executedPlan().toString()
     matches = [line for line in text.splitlines() if "LeftSemi" in line]

@@ -57,8 +57,17 @@ def with_bucket(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
 
 
 def newest_headers(batch: DataFrame) -> DataFrame:
-    """The last written version of each transaction in a batch; a live feed may deliver several."""
-    return latest_per_key(batch, ["id_transaction"], [F.col("updatedate")])
+    """The last written version of each transaction in a batch; a live feed may deliver several.
+
+    Most arrive once, so only the rows of the others are shuffled and compared.
+    """
+    key = "id_transaction"
+    repeated = batch.groupBy(F.col(key).alias("__repeated")).count().where("count > 1").select("__repeated")
+    if repeated.isEmpty():
+        return batch
+    same = F.col(key).eqNullSafe(F.col("__repeated"))
+    newest = latest_per_key(batch.join(repeated, same, "left_semi"), [key], [F.col("updatedate")])
+    return batch.join(repeated, same, "left_anti").unionByName(newest)
 
 
 def batch_headers(batch: DataFrame) -> DataFrame:
